@@ -14,7 +14,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.academy import read_academy
+from lectern.academy import read_academy, read_table, table_path, work_dir, write_academy
+from lectern.operators import ids as D
+from lectern.operators import integrity as I
+from lectern.operators import writes as W
 from lectern.operators import reports as R
 
 # The day the academy's data describe as "today": reports that depend on
@@ -156,3 +159,121 @@ def student_labels(spark: SparkSession, path: str) -> DataFrame:
 
 def enrollment_labels(spark: SparkSession, path: str) -> DataFrame:
     return R.enrollment_labels(read_academy(spark, path))
+
+
+# --- integrity ---------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, path: str) -> DataFrame:
+    return I.check_not_null(read_academy(spark, path))
+
+
+def check_lengths(spark: SparkSession, path: str) -> DataFrame:
+    return I.check_lengths(read_academy(spark, path))
+
+
+def check_primary_keys(spark: SparkSession, path: str) -> DataFrame:
+    return I.check_primary_keys(read_academy(spark, path))
+
+
+def check_unique_emails(spark: SparkSession, path: str) -> DataFrame:
+    return I.check_unique_emails(read_academy(spark, path))
+
+
+def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return I.check_foreign_keys(read_academy(spark, path))
+
+
+def check_rules(spark: SparkSession, path: str) -> DataFrame:
+    return I.check_rules(read_academy(spark, path))
+
+
+def integrity_summary(spark: SparkSession, path: str) -> DataFrame:
+    return I.integrity_summary(read_academy(spark, path))
+
+
+def quarantine_invalid_rows(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write clean tables under ``out/clean`` and quarantined rows under
+    ``out/quarantined``; return the quarantine report as written."""
+    out = out or work_dir(spark, "quarantine")
+    q = I.quarantine_invalid_rows(read_academy(spark, path))
+    write_academy(q.clean, f"{out}/clean")
+    for name, df in q.quarantined.items():
+        df.write.parquet(table_path(f"{out}/quarantined", name))
+    q.report.write.parquet(f"{out}/report.parquet")
+    return spark.read.parquet(f"{out}/report.parquet")
+
+
+# --- ids and writes ------------------------------------------------------------
+
+
+def _write(df: DataFrame, folder: str, name: str) -> None:
+    df.write.parquet(table_path(folder, name))
+
+
+def assign_ids(spark: SparkSession, path: str) -> DataFrame:
+    """New student ids for the distinct registration requests, in arrival order."""
+    return D.assign_request_ids(
+        read_table(spark, path, "registration_requests"), read_table(spark, path, "student")
+    )
+
+
+def register_students(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Register the submitted forms; write the new student and enrollment
+    tables, the rejected requests and the outcomes under ``out``."""
+    out = out or work_dir(spark, "registration")
+    reg = W.register_students(read_academy(spark, path), read_table(spark, path, "registration_requests"))
+    _write(reg.outcomes, out, "outcomes")
+    _write(reg.student, out, "student")
+    _write(reg.enrollment, out, "enrollment")
+    _write(reg.rejected, out, "rejected_requests")
+    return spark.read.parquet(table_path(out, "outcomes"))
+
+
+def update_grades(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Apply the submitted grade changes; write the new enrollment table, the
+    rejected updates and the updates to unknown ids under ``out``."""
+    out = out or work_dir(spark, "grades")
+    res = W.update_grades(read_table(spark, path, "enrollment"), read_table(spark, path, "grade_updates"))
+    _write(res.enrollment, out, "enrollment")
+    _write(res.rejected, out, "rejected_updates")
+    _write(res.unknown, out, "unknown_updates")
+    return spark.read.parquet(table_path(out, "enrollment"))
+
+
+def _run_delete(spark, path, out, label, fn, table, ids=None) -> DataFrame:
+    out = out or work_dir(spark, label)
+    a = read_academy(spark, path)
+    if ids is None:
+        ids_df = W.requested_ids(read_table(spark, path, "deletion_requests"), table)
+    else:
+        ids_df = spark.createDataFrame([(int(i),) for i in ids], "id bigint")
+    res = fn(a, ids_df)
+    _write(res.outcomes, out, "outcomes")
+    write_academy(res.academy, out)
+    return spark.read.parquet(table_path(out, "outcomes"))
+
+
+def delete_students(spark: SparkSession, path: str, ids=None, out: str | None = None) -> DataFrame:
+    """Delete students (default: every student delete request) with cascade."""
+    return _run_delete(spark, path, out, "delete-students", W.delete_students, "student", ids)
+
+
+def delete_courses(spark: SparkSession, path: str, ids=None, out: str | None = None) -> DataFrame:
+    """Delete courses (default: every course delete request) with cascade."""
+    return _run_delete(spark, path, out, "delete-courses", W.delete_courses, "course", ids)
+
+
+def delete_teachers(spark: SparkSession, path: str, ids=None, out: str | None = None) -> DataFrame:
+    """Delete teachers (default: every teacher delete request) unless they teach."""
+    return _run_delete(spark, path, out, "delete-teachers", W.delete_teachers, "teacher", ids)
+
+
+def apply_deletion_requests(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Process the delete requests in arrival order; write the four new
+    tables and the per-request outcomes under ``out``."""
+    out = out or work_dir(spark, "deletions")
+    res = W.apply_deletion_requests(read_academy(spark, path), read_table(spark, path, "deletion_requests"))
+    _write(res.outcomes, out, "outcomes")
+    write_academy(res.academy, out)
+    return spark.read.parquet(table_path(out, "outcomes"))

@@ -56,16 +56,27 @@ def write_academy(academy: Academy, folder: str, mode: str = "errorifexists") ->
         df.write.mode(mode).parquet(table_path(folder, name))
 
 
-def work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder name under the cluster's shared checkpoint folder.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables.
 
-    Jobs that must materialise intermediate tables (to cut lineage, or to
-    write new table versions) put them here.  The folder comes from
-    ``spark.checkpoint.dir`` so that every executor sees it.
+    It is ``spark.checkpoint.dir`` when the cluster names one.  Otherwise a
+    folder under the session's warehouse directory is registered as the
+    checkpoint folder, since the warehouse is storage every executor sees.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
-    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        base = f"{warehouse.rstrip('/')}/_lectern_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir() or base
+
+
+def work_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder name under the shared checkpoint folder.
+
+    Jobs that must materialise intermediate tables (to cut lineage, or to
+    write new table versions) put them here, so that every executor sees
+    them.
+    """
+    return f"{checkpoint_base(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lectern.academy import checkpoint_base
+
 _POSITION_BITS = 33
 
 
@@ -38,6 +40,7 @@ def assign_ids(
     below it.
     """
     spark = rows.sparkSession
+    checkpoint_base(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     mark = after if isinstance(after, Column) else F.lit(after)
     ranked = (

@@ -18,6 +18,9 @@ from lectern.academy import read_academy, read_table, table_path, work_dir, writ
 from lectern.operators import ids as D
 from lectern.operators import integrity as I
 from lectern.operators import writes as W
+from lectern.sources import catalog as C
+from lectern.sources import csv_files as V
+from lectern.sources import sql as Q
 from lectern.operators import reports as R
 
 # The day the academy's data describe as "today": reports that depend on
@@ -277,3 +280,52 @@ def apply_deletion_requests(spark: SparkSession, path: str, out: str | None = No
     _write(res.outcomes, out, "outcomes")
     write_academy(res.academy, out)
     return spark.read.parquet(table_path(out, "outcomes"))
+
+
+# --- sources and sinks ---------------------------------------------------------
+
+
+def table_counts(spark: SparkSession, path: str) -> DataFrame:
+    return Q.table_counts(read_academy(spark, path))
+
+
+def id_high_water_marks(spark: SparkSession, path: str) -> DataFrame:
+    return Q.id_high_water_marks(read_academy(spark, path))
+
+
+def run_sql(
+    spark: SparkSession, path: str, text: str = Q.LEVEL_MIX_SQL, params: dict | None = None
+) -> DataFrame:
+    """Run a caller's SELECT (default: enrollments per level in one status)."""
+    return Q.run_sql(read_academy(spark, path), text, Q.LEVEL_MIX_PARAMS if params is None else params)
+
+
+def create_academy_tables(
+    spark: SparkSession, path: str, database: str = "academy", location: str | None = None
+) -> DataFrame:
+    """Create the academy database and empty tables; ``path`` is not read."""
+    return C.create_academy_tables(spark, database, location or work_dir(spark, "catalog"))
+
+
+def load_csv_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Load the CSV import files onto the stored tables; write the new tables,
+    the per-file report, the row counts and the id high-water marks under
+    ``out``; return the per-file report."""
+    out = out or work_dir(spark, "csv-load")
+    res = V.load_csv_files(read_academy(spark, path), read_table(spark, path, "csv_records"))
+    _write(res.files, out, "files")
+    write_academy(res.academy, out)
+    loaded = read_academy(spark, out)
+    _write(Q.table_counts(loaded), out, "table_counts")
+    _write(Q.id_high_water_marks(loaded), out, "id_high_water_marks")
+    return spark.read.parquet(table_path(out, "files"))
+
+
+def export_academy_csv(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the four tables as CSV folders under ``out``; rows written per table."""
+    out = out or work_dir(spark, "csv-export")
+    return V.export_academy_csv(read_academy(spark, path), out)
+
+
+def apply_credit_defaults(spark: SparkSession, path: str) -> DataFrame:
+    return V.apply_credit_defaults(read_table(spark, path, "csv_records"))

@@ -13,8 +13,11 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lectern.academy import read_academy, read_table, table_path, work_dir, write_academy
+from lectern.operators import approx as A
+from lectern.operators import generate as G
 from lectern.operators import ids as D
 from lectern.operators import integrity as I
 from lectern.operators import writes as W
@@ -329,3 +332,67 @@ def export_academy_csv(spark: SparkSession, path: str, out: str | None = None) -
 
 def apply_credit_defaults(spark: SparkSession, path: str) -> DataFrame:
     return V.apply_credit_defaults(read_table(spark, path, "csv_records"))
+
+
+# --- generated data ------------------------------------------------------------
+
+
+def generate_teachers(spark: SparkSession, path: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Generated teachers, as many as ``teacher`` has distinct ids unless ``n``."""
+    n = G.distinct_ids(read_table(spark, path, "teacher")) if n is None else n
+    return G.generate_teachers(spark, n, seed)
+
+
+def generate_students(spark: SparkSession, path: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Generated students, as many as ``student`` has distinct ids unless ``n``."""
+    n = G.distinct_ids(read_table(spark, path, "student")) if n is None else n
+    return G.generate_students(spark, n, seed)
+
+
+def generate_courses(spark: SparkSession, path: str, n: int = 120, seed: int = 42) -> DataFrame:
+    """Generated courses taught by the stored teachers."""
+    return G.generate_courses(spark, read_table(spark, path, "teacher"), n, seed)
+
+
+def generate_enrollments(
+    spark: SparkSession, path: str, seed: int = 42, as_of: dt.date = REPORTING_DATE
+) -> DataFrame:
+    """Generated enrollments of generated students and courses, as many
+    students and courses as the stored tables hold; course teachers are the
+    teacher ids the stored courses use."""
+    course = read_table(spark, path, "course")
+    teachers = course.select(F.col("teacher_id").alias("id"))
+    students = G.generate_students(spark, G.distinct_ids(read_table(spark, path, "student")), seed)
+    courses = G.generate_courses(spark, teachers, G.distinct_ids(course), seed)
+    return G.generate_enrollments(students, courses, as_of=as_of, seed=seed)
+
+
+def generate_academy_data(
+    spark: SparkSession,
+    path: str,
+    n_teachers: int | None = None,
+    n_students: int | None = None,
+    n_courses: int | None = None,
+    seed: int = 42,
+    out: str | None = None,
+) -> DataFrame:
+    """Generate an academy sized like the stored tables and write it as CSV
+    under ``out``; rows per table as read back from the files."""
+    out = out or work_dir(spark, "generated")
+    sizes = {
+        name: given if given is not None else G.distinct_ids(read_table(spark, path, name))
+        for name, given in (("teacher", n_teachers), ("student", n_students), ("course", n_courses))
+    }
+    a = G.generate_academy(spark, sizes["teacher"], sizes["student"], sizes["course"], seed)
+    return V.export_academy_csv(a, out).withColumnRenamed("rows_written", "row_count")
+
+
+# --- approximate counts --------------------------------------------------------
+
+
+def approx_distinct_students_per_course(spark: SparkSession, path: str) -> DataFrame:
+    return A.approx_distinct_students_per_course(read_academy(spark, path))
+
+
+def approx_active_students(spark: SparkSession, path: str) -> DataFrame:
+    return A.approx_active_students(read_academy(spark, path))

@@ -62,3 +62,7 @@ TABLE_COUNTS_SQL = " UNION ALL ".join(
 ID_HIGH_WATER_MARKS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, max(id)::BIGINT AS max_id FROM {t}" for t in S.REPORT_ORDER
 )
+
+EXPORT_ACADEMY_CSV_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*)::BIGINT AS rows_written FROM {t}" for t in S.REPORT_ORDER
+)

@@ -24,6 +24,8 @@ from lectern.operators import writes as W
 from lectern.sources import catalog as C
 from lectern.sources import csv_files as V
 from lectern.sources import sql as Q
+from lectern.streaming import academy as ST
+from lectern.streaming.batches import BatchLog, read_table_stream
 from lectern.operators import reports as R
 
 # The day the academy's data describe as "today": reports that depend on
@@ -396,3 +398,46 @@ def approx_distinct_students_per_course(spark: SparkSession, path: str) -> DataF
 
 def approx_active_students(spark: SparkSession, path: str) -> DataFrame:
     return A.approx_active_students(read_academy(spark, path))
+
+
+# --- continuous jobs -------------------------------------------------------------
+# Each reads its input table of ``path`` as a stream, processes everything
+# present and returns the result; ``state`` keeps the progress, so running
+# again with the same state resumes without repeating work.
+
+
+def stream_registrations(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
+    state = state or work_dir(spark, "stream-registrations")
+    ST.stream_registrations(read_academy(spark, path), read_table_stream(spark, path, "registration_requests"), state)
+    return BatchLog(spark, f"{state}/outcomes", ST.OUTCOME).rows()
+
+
+def stream_grade_updates(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
+    state = state or work_dir(spark, "stream-grades")
+    base = read_table(spark, path, "enrollment")
+    ST.stream_grade_updates(base, read_table_stream(spark, path, "grade_updates"), state)
+    return ST.GradeStream(spark, state).enrollment(base)
+
+
+def stream_deletion_requests(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
+    state = state or work_dir(spark, "stream-deletions")
+    ST.stream_deletion_requests(read_academy(spark, path), read_table_stream(spark, path, "deletion_requests"), state)
+    return BatchLog(spark, f"{state}/outcomes", ST.DELETION_OUTCOME).rows()
+
+
+def stream_csv_import(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
+    state = state or work_dir(spark, "stream-csv")
+    ST.stream_csv_import(read_academy(spark, path), read_table_stream(spark, path, "csv_records"), state)
+    return BatchLog(spark, f"{state}/files", ST.FILE_OUTCOME).rows()
+
+
+def stream_enrollment_counts(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
+    state = state or work_dir(spark, "stream-course-counts")
+    ST.stream_enrollment_counts(read_table_stream(spark, path, "enrollment"), state)
+    return ST.enrollment_counts(read_table(spark, path, "course"), state)
+
+
+def stream_status_distribution(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
+    state = state or work_dir(spark, "stream-status-counts")
+    ST.stream_status_distribution(read_table_stream(spark, path, "enrollment"), state)
+    return ST.status_counts(spark, state)

@@ -290,6 +290,7 @@ class CsvLoad:
 
     files: DataFrame
     academy: Academy
+    added: dict
 
     def table_counts(self) -> DataFrame:
         from lectern.sources.sql import table_counts
@@ -314,6 +315,7 @@ def load_csv_files(a: Academy, records: DataFrame) -> CsvLoad:
     """
     records = records.dropDuplicates(["source_file", "record_no"])
     tables = {name: a.table(name) for name in S.TABLES}
+    added: dict[str, DataFrame] = {}
     reports = []
     for table in S.TABLES:  # parents first
         rows = parse_records(records, table)
@@ -377,6 +379,7 @@ def load_csv_files(a: Academy, records: DataFrame) -> CsvLoad:
         reports.append(report)
         new_rows = rows.join(report.filter("loaded").select("source_file"), "source_file", "left_semi")
         cols = [f.name for f in S.TABLES[table].fields]
-        tables[table] = tables[table].unionByName(new_rows.select(*cols))
+        added[table] = new_rows.select(*cols)
+        tables[table] = tables[table].unionByName(added[table])
     files_out = reduce(lambda x, y: x.unionByName(y), reports)
-    return CsvLoad(files=files_out, academy=Academy(**tables))
+    return CsvLoad(files=files_out, academy=Academy(**tables), added=added)

@@ -321,7 +321,8 @@ def load_csv_files(a: Academy, records: DataFrame) -> CsvLoad:
         rows = parse_records(records, table)
         heads = file_headers(records, table)
         bad = F.col("parse_bad") | _rule_bad(table)
-        rows = rows.withColumn("_bad", bad)
+        # Parse once: every later step reads the materialised rows.
+        rows = rows.withColumn("_bad", bad).checkpoint()
         keys = _keys(rows.filter(~F.col("parse_bad")), table)
         stored = _stored_keys(tables[table], table).withColumn("_stored", F.lit(True))
         first_in_file = keys.groupBy("source_file", "kind", "key").agg(F.min("record_no").alias("_first"))
@@ -345,7 +346,7 @@ def load_csv_files(a: Academy, records: DataFrame) -> CsvLoad:
             [rows.filter("_bad").select("source_file", "record_no"), key_bad, *parent_bad],
         )
         own_first = own_bad.groupBy("source_file").agg(F.min("record_no").alias("_own_bad"))
-        files = heads.join(own_first, "source_file", "left")
+        files = heads.join(own_first, "source_file", "left").checkpoint()
         candidates = files.filter(~F.col("header_bad") & F.col("_own_bad").isNull()).select("source_file")
         decided = resolve_file_conflicts(candidates, keys)
         loaded_files = decided.filter("loaded").select("source_file")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern import schema as S
-from lectern.academy import Academy
+from lectern.academy import Academy, checkpoint_base
 from lectern.functions import strip_ws, utc_date
 from lectern.functions.columns import WHITE_SPACE_CLASS
 from lectern.operators.ids import assign_ids, high_water_mark
@@ -82,23 +82,34 @@ def register_students(a: Academy, requests: DataFrame) -> Registration:
     an active, ungraded enrollment dated on the UTC day the request arrived;
     unknown course ids are skipped and counted.
     """
+    checkpoint_base(a.student.sparkSession)
     req = requests.dropDuplicates(["request_id"]).withColumn("_form", registration_reason())
-    stored_emails = a.student.select("email").filter(F.col("email").isNotNull()).distinct()
-    eligible = req.filter(F.col("_form").isNull()).join(
-        stored_emails.withColumn("_stored", F.lit(True)), "email", "left"
+    eligible = req.filter(F.col("_form").isNull())
+    # Only stored emails that some request uses: the (small) request emails
+    # are the build side, so the student table is streamed, not shuffled.
+    stored_emails = (
+        a.student.select("email")
+        .join(eligible.select("email").distinct(), "email", "left_semi")
+        .distinct()
     )
+    eligible = eligible.join(stored_emails.withColumn("_stored", F.lit(True)), "email", "left")
     first_per_email = (
         eligible.filter(F.col("_stored").isNull())
         .groupBy("email")
         .agg(F.min(_arrival(eligible, "request_id")).alias("_first"))
         .select(F.col("_first.request_id").alias("request_id"), F.lit(True).alias("_winner"))
     )
-    judged = req.join(first_per_email, "request_id", "left").withColumn(
-        "reason",
-        F.coalesce(
-            F.col("_form"),
-            F.when(F.col("_winner").isNull(), F.lit("duplicate_email")),
-        ),
+    # Judged once: ids, enrollments, outcomes and rejects all read these rows.
+    judged = (
+        req.join(first_per_email, "request_id", "left")
+        .withColumn(
+            "reason",
+            F.coalesce(
+                F.col("_form"),
+                F.when(F.col("_winner").isNull(), F.lit("duplicate_email")),
+            ),
+        )
+        .checkpoint()
     )
     accepted = judged.filter(F.col("reason").isNull())
     with_ids = assign_ids(
@@ -229,7 +240,11 @@ def update_grades(enrollment: DataFrame, updates: DataFrame) -> GradeUpdate:
     Updates to unknown ids change nothing and are reported in ``unknown``.
     """
     latest, rejected = latest_valid_updates(updates)
-    known_ids = enrollment.select(F.col("id").alias("enrollment_id")).distinct()
+    known_ids = (
+        enrollment.select(F.col("id").alias("enrollment_id"))
+        .join(latest.select("enrollment_id"), "enrollment_id", "left_semi")
+        .distinct()
+    )
     unknown = (
         updates.dropDuplicates(["update_id"])
         .join(latest.select("enrollment_id"), "enrollment_id", "left_semi")
@@ -346,17 +361,27 @@ def apply_deletion_requests(a: Academy, requests: DataFrame) -> Deletion:
     earlier request; the first request after the teacher's last course went
     deletes the teacher.  Any other request is ``not_found``.
     """
+    checkpoint_base(a.student.sparkSession)
     r = requests.dropDuplicates(["request_id"]).withColumn("_ord", _arrival(requests, "request_id"))
 
     def first_delete(table: str) -> DataFrame:
-        present = a.table(table).select(F.col("id").alias("target_id")).distinct()
+        asked = r.filter(F.col("target_table") == table)
+        present = (
+            a.table(table)
+            .select(F.col("id").alias("target_id"))
+            .join(asked.select("target_id").distinct(), "target_id", "left_semi")
+            .distinct()
+        )
         return (
-            r.filter(F.col("target_table") == table)
+            asked
             .join(present, "target_id", "left_semi")
             .groupBy("target_id")
             .agg(F.min("_ord").alias("_del"))
+            .checkpoint()
         )
 
+    # One row per deleted id, materialised: the outcomes and all four new
+    # tables read them.
     first_student = first_delete("student")
     first_course = first_delete("course")
 
@@ -397,7 +422,7 @@ def apply_deletion_requests(a: Academy, requests: DataFrame) -> Deletion:
         )
     )
     first_teacher = (
-        t_req.filter("_free").groupBy("target_id").agg(F.min("_ord").alias("_del"))
+        t_req.filter("_free").groupBy("target_id").agg(F.min("_ord").alias("_del")).checkpoint()
     )
     t_out = t_req.join(first_teacher, "target_id", "left").select(
         "request_id",

@@ -233,11 +233,17 @@ def _keys(rows: DataFrame, table: str) -> DataFrame:
     return reduce(lambda x, y: x.unionByName(y), parts)
 
 
-def _stored_keys(stored: DataFrame, table: str) -> DataFrame:
+def _stored_keys(stored: DataFrame, table: str, wanted: DataFrame) -> DataFrame:
+    """Stored (kind, key) pairs that also occur in ``wanted``.
+
+    The file keys are the build side of the semi join, so the stored table
+    is streamed past them instead of being shuffled whole.
+    """
     parts = [stored.filter(F.col("id").isNotNull()).select(F.lit("id").alias("kind"), F.col("id").cast("string").alias("key"))]
     if table in EMAIL_TABLES:
         parts.append(stored.filter(F.col("email").isNotNull()).select(F.lit("email").alias("kind"), F.col("email").alias("key")))
-    return reduce(lambda x, y: x.unionByName(y), parts).distinct()
+    stored_keys = reduce(lambda x, y: x.unionByName(y), parts)
+    return stored_keys.join(wanted.select("kind", "key").distinct(), ["kind", "key"], "left_semi").distinct()
 
 
 def resolve_file_conflicts(candidates: DataFrame, keys: DataFrame) -> DataFrame:
@@ -324,7 +330,7 @@ def load_csv_files(a: Academy, records: DataFrame) -> CsvLoad:
         # Parse once: every later step reads the materialised rows.
         rows = rows.withColumn("_bad", bad).checkpoint()
         keys = _keys(rows.filter(~F.col("parse_bad")), table)
-        stored = _stored_keys(tables[table], table).withColumn("_stored", F.lit(True))
+        stored = _stored_keys(tables[table], table, keys).withColumn("_stored", F.lit(True))
         first_in_file = keys.groupBy("source_file", "kind", "key").agg(F.min("record_no").alias("_first"))
         key_bad = (
             keys.join(stored, ["kind", "key"], "left")
@@ -334,10 +340,14 @@ def load_csv_files(a: Academy, records: DataFrame) -> CsvLoad:
         )
         parent_bad = []
         for col, parent in PARENTS.get(table, []):
-            parent_ids = tables[parent].select(F.col("id").alias(col)).distinct()
+            refs = rows.filter(F.col(col).isNotNull() & ~F.col("parse_bad")).select("source_file", "record_no", col)
+            parent_ids = (
+                tables[parent].select(F.col("id").alias(col))
+                .join(refs.select(col).distinct(), col, "left_semi")
+                .distinct()
+            )
             parent_bad.append(
-                rows.filter(F.col(col).isNotNull() & ~F.col("parse_bad"))
-                .select("source_file", "record_no", col)
+                refs
                 .join(parent_ids, col, "left_anti")
                 .select("source_file", "record_no")
             )

@@ -169,6 +169,18 @@ def enrollment_labels(spark: SparkSession, path: str) -> DataFrame:
     return R.enrollment_labels(read_academy(spark, path))
 
 
+def course_completion_rates(spark: SparkSession, path: str) -> DataFrame:
+    return R.course_completion_rates(read_academy(spark, path))
+
+
+def teacher_grade_summary(spark: SparkSession, path: str) -> DataFrame:
+    return R.teacher_grade_summary(read_academy(spark, path))
+
+
+def enrollment_timeline(spark: SparkSession, path: str) -> DataFrame:
+    return R.enrollment_timeline(read_academy(spark, path))
+
+
 # --- integrity ---------------------------------------------------------------
 
 

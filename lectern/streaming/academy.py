@@ -20,7 +20,7 @@ applying micro-batches one after another ends where the batch job ends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -128,10 +128,11 @@ class GradeStream:
     def enrollment(self, base: DataFrame, before: int | None = None) -> DataFrame:
         """``base`` with every upserted id replaced by its latest rows."""
         changed = self.changes.all() if before is None else self.changes.before(before)
-        latest = changed.withColumn(
-            "_last", F.max("batch_id").over(Window.partitionBy("id"))
-        ).filter(F.col("batch_id") == F.col("_last")).drop("batch_id", "_last")
-        return base.join(latest.select("id").distinct(), "id", "left_anti").unionByName(latest)
+        # The last micro-batch that touched each id: a partial aggregation, so
+        # an id with very many stored copies does not land in one task.
+        last = changed.groupBy("id").agg(F.max("batch_id").alias("batch_id"))
+        latest = changed.join(last, ["id", "batch_id"], "left_semi").drop("batch_id")
+        return base.join(last.select("id"), "id", "left_anti").unionByName(latest)
 
 
 def stream_grade_updates(

@@ -50,10 +50,25 @@ def read_academy(spark: SparkSession, folder: str) -> Academy:
     return Academy(**{name: read_table(spark, folder, name) for name in S.TABLES})
 
 
+# Sort key within each written file: Parquet keeps min/max statistics per
+# row group, so filters on these columns (a course's roster, a student's
+# history, a lookup by id) skip the row groups that cannot match.
+WRITE_SORT = {
+    "teacher": ["id"],
+    "student": ["id"],
+    "course": ["id"],
+    "enrollment": ["course_id", "student_id"],
+}
+
+
 def write_academy(academy: Academy, folder: str, mode: str = "errorifexists") -> None:
-    """Write the four tables under ``folder`` in the layout :func:`read_academy` reads."""
+    """Write the four tables under ``folder`` in the layout :func:`read_academy` reads.
+
+    Each file is sorted locally by the table's lookup key, which costs no
+    shuffle and lets later filters skip row groups.
+    """
     for name, df in academy.items():
-        df.write.mode(mode).parquet(table_path(folder, name))
+        df.sortWithinPartitions(*WRITE_SORT[name]).write.mode(mode).parquet(table_path(folder, name))
 
 
 def checkpoint_base(spark: SparkSession) -> str:

@@ -13,9 +13,8 @@ from __future__ import annotations
 import argparse
 import json
 
-from pyspark.sql import SparkSession
-
 from lectern.plans import jobs
+from lectern.session import academy_session
 
 
 def _value(key: str, text: str):
@@ -42,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
         key, _, text = item.partition("=")
         params[key] = _value(key, text)
 
-    spark = SparkSession.builder.appName(f"lectern-{args.job}").getOrCreate()
+    spark = academy_session(f"lectern-{args.job}")
     result = job(spark, args.path, **params)
     if args.write:
         result.write.parquet(args.write)

@@ -174,17 +174,28 @@ def check_rules(a: Academy) -> DataFrame:
     return _union([_flag_rules(a.table(t), t, flags) for t, flags in by_table.items()])
 
 
+def row_rule_flags(table: str) -> dict[str, Column]:
+    """Every rule a single row can break (not-null, length and value checks)."""
+    flags = {f"not_null:{c}": F.col(c).isNull() for c in S.required_columns(table)}
+    flags.update({f"length:{c}": F.length(c) > F.lit(n) for c, n in S.MAX_LENGTHS[table].items()})
+    preds = check_predicates()
+    flags.update({r: preds[r] for t, r in CHECK_RULES if t == table})
+    return flags
+
+
 def all_violations(a: Academy) -> DataFrame:
-    """(table_name, rule, id) over every check."""
+    """(table_name, rule, id) over every check.
+
+    The row-level rules of a table are evaluated in one scan of it; keys,
+    emails and references need their own shuffles.
+    """
     cols = ["table_name", "rule", "id"]
     return _union(
         [
-            check_not_null(a).select(*cols),
-            check_lengths(a).select(*cols),
+            *[_flag_rules(a.table(t), t, row_rule_flags(t)) for t in S.REPORT_ORDER],
             check_primary_keys(a).select(*cols),
             check_unique_emails(a).select(*cols),
             check_foreign_keys(a).select(*cols),
-            check_rules(a).select(*cols),
         ]
     ).distinct()
 

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from lectern import schema as S
 from lectern.academy import Academy, checkpoint_base
-from lectern.operators.integrity import CHECK_RULES, check_predicates
+from lectern.operators.integrity import row_rule_flags
 
 # Marks an unquoted empty field while parsing; it cannot occur in CSV text.
 _NULL_MARK = "\u0000"
@@ -210,11 +210,8 @@ def apply_credit_defaults(records: DataFrame) -> DataFrame:
 
 def _rule_bad(table: str) -> Column:
     """True when a parsed row breaks a not-null, length or value rule."""
-    preds = check_predicates()
-    conds = [F.col(c).isNull() for c in S.required_columns(table)]
-    conds += [F.length(c) > F.lit(n) for c, n in S.MAX_LENGTHS[table].items()]
-    conds += [F.coalesce(preds[r], F.lit(False)) for t, r in CHECK_RULES if t == table]
-    return reduce(lambda x, y: x | y, [F.coalesce(c, F.lit(False)) for c in conds])
+    flags = [F.coalesce(p, F.lit(False)) for p in row_rule_flags(table).values()]
+    return reduce(lambda x, y: x | y, flags)
 
 
 def _keys(rows: DataFrame, table: str) -> DataFrame:

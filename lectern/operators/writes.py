@@ -121,31 +121,16 @@ def register_students(a: Academy, requests: DataFrame) -> Registration:
     accepted = accepted.join(with_ids, "request_id")
 
     received_type = requests.schema["received_at"].dataType
-    chosen = accepted.select(
+    choices = accepted.select(
         "request_id",
         "student_id",
         utc_date("received_at", received_type).alias("enrollment_date"),
-        F.posexplode(F.array_distinct("course_ids")).alias("pos", "course_id"),
+        "course_ids",
     )
-    course_ids = a.course.select(F.col("id").alias("course_id")).distinct().withColumn("_known", F.lit(True))
-    chosen = chosen.join(course_ids, "course_id", "left")
-    known = chosen.filter(F.col("_known").isNotNull())
-    new_enrollments = assign_ids(
-        known.select("student_id", "pos", "course_id", "enrollment_date"),
-        ["student_id", "pos"],
-        high_water_mark(a.enrollment),
-        id_col="id",
-    ).select(
-        "id",
-        "student_id",
-        "course_id",
-        "enrollment_date",
-        F.lit("active").alias("status"),
-        F.lit(None).cast("string").alias("final_grade"),
-    )
-    per_request = chosen.groupBy("request_id").agg(
-        F.sum(F.col("_known").isNotNull().cast("int")).alias("created"),
-        F.sum(F.col("_known").isNull().cast("int")).alias("skipped"),
+    enrolled = enroll_students(a, choices, "request_id", new_students=accepted.select("student_id"))
+    new_enrollments = enrolled.new_enrollments
+    per_request = enrolled.per_choice.select(
+        "request_id", F.col("enrollments_created").alias("created"), F.col("courses_skipped").alias("skipped")
     )
     outcomes = (
         judged.join(with_ids, "request_id", "left")
@@ -173,6 +158,73 @@ def register_students(a: Academy, requests: DataFrame) -> Registration:
     )
 
 
+# ---------------------------------------------------------------------------
+# Enrollment in chosen courses
+
+
+@dataclass(frozen=True)
+class Enrollment:
+    """New enrollment rows and, per choice, how many were created or skipped."""
+
+    new_enrollments: DataFrame
+    per_choice: DataFrame
+
+
+def enroll_students(
+    a: Academy,
+    choices: DataFrame,
+    key: str = "choice_id",
+    new_students: DataFrame | None = None,
+) -> Enrollment:
+    """Enroll students in the courses they chose.
+
+    ``choices`` has one row per ``key`` with ``student_id``,
+    ``enrollment_date`` and ``course_ids``.  Each distinct course id that has
+    a course row gives one active, ungraded enrollment; unknown course ids
+    are skipped and counted once each.  A choice whose student is neither in
+    the student table nor in ``new_students`` (students created in the same
+    batch) creates nothing.  New ids continue above the largest enrollment id,
+    ordered by student id, then the course's position in the choice.
+    """
+    known_students = a.student.select(F.col("id").alias("student_id")).join(
+        choices.select("student_id").distinct(), "student_id", "left_semi"
+    )
+    if new_students is not None:
+        known_students = known_students.unionByName(new_students.select("student_id"))
+    valid = choices.join(known_students.distinct(), "student_id", "left_semi")
+    picked = valid.select(
+        key,
+        "student_id",
+        "enrollment_date",
+        F.posexplode(F.array_distinct("course_ids")).alias("pos", "course_id"),
+    )
+    course_ids = (
+        a.course.select(F.col("id").alias("course_id"))
+        .join(picked.select("course_id").distinct(), "course_id", "left_semi")
+        .distinct()
+        .withColumn("_known", F.lit(True))
+    )
+    picked = picked.join(course_ids, "course_id", "left")
+    new_enrollments = assign_ids(
+        picked.filter(F.col("_known").isNotNull()).select("student_id", "pos", "course_id", "enrollment_date"),
+        ["student_id", "pos"],
+        high_water_mark(a.enrollment),
+        id_col="id",
+    ).select(
+        "id",
+        "student_id",
+        "course_id",
+        "enrollment_date",
+        F.lit("active").alias("status"),
+        F.lit(None).cast("string").alias("final_grade"),
+    )
+    per_choice = picked.groupBy(key).agg(
+        F.sum(F.col("_known").isNotNull().cast("int")).alias("enrollments_created"),
+        F.sum(F.col("_known").isNull().cast("int")).alias("courses_skipped"),
+    )
+    return Enrollment(new_enrollments=new_enrollments, per_choice=per_choice)
+
+
 # ---------------------------------------------------------------------------
 # Grade updates
 

@@ -229,3 +229,17 @@ def test_deletion_requests_match_sequential_on_edge_rows(spark):
 def test_deletion_requests_match_sequential_on_stored_tables(spark, folder):
     path = os.path.join(data_root(), folder)
     _check_against_sequential(spark, read_academy(spark, path), read_table(spark, path, "deletion_requests"))
+
+
+def test_enroll_existing_students(spark):
+    a = _tiny(spark)
+    choices = spark.createDataFrame(
+        [(1, 3, dt.date(2025, 2, 1), [3, 3, 1, 8]), (2, 9, dt.date(2025, 2, 1), [1]), (3, 4, dt.date(2025, 2, 2), [])],
+        "choice_id bigint, student_id bigint, enrollment_date date, course_ids array<bigint>",
+    )
+    res = W.enroll_students(a, choices)
+    assert sorted(tuple(r) for r in res.new_enrollments.collect()) == [
+        (7, 3, 3, dt.date(2025, 2, 1), "active", None),
+        (8, 3, 1, dt.date(2025, 2, 1), "active", None),
+    ]
+    assert {tuple(r) for r in res.per_choice.collect()} == {(1, 2, 1)}

@@ -25,6 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,17 +46,6 @@ CSV_READ_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd",
-    "encoding": "UTF-8",
-}
-
 _PARSE_OPTIONS = {
     "escape": '"',
     "nullValue": _NULL_MARK,
@@ -77,14 +67,42 @@ EMAIL_TABLES = ("student", "teacher")
 # Whole-table CSV files
 
 
+def csv_field(c: str, dtype: T.DataType) -> Column:
+    """One CSV field of column ``c``.
+
+    A null is an unquoted empty field.  A string that is empty or holds a
+    comma, quote, line break or leading or trailing white space is quoted,
+    with inner quotes doubled; every other value is written as it is.  Dates
+    are ISO.
+    """
+    col = F.col(c)
+    if isinstance(dtype, T.StringType):
+        needs_quotes = (col == "") | col.rlike('[,"\\r\\n]') | col.rlike("^\\s|\\s$")
+        quoted = F.concat(F.lit('"'), F.regexp_replace(col, '"', '""'), F.lit('"'))
+        return F.when(col.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(col)
+    return F.coalesce(col.cast("string"), F.lit(""))
+
+
+def _prepend(header: str):
+    def add_header(batches):
+        yield pd.DataFrame({"value": [header]})
+        yield from batches
+
+    return add_header
+
+
 def write_csv(df: DataFrame, path: str, table: str) -> None:
-    """Write ``df`` as UTF-8 CSV with a header, in the table's column order.
+    """Write ``df`` as UTF-8 CSV in the table's column order, a header on
+    top of every part file.
 
-    Nulls are unquoted empty fields and empty strings are quoted, so the two
-    stay distinct; nothing is trimmed; dates are ISO.
+    Lines are built with column expressions (:func:`csv_field`), so nulls and
+    empty strings stay distinct and no value is trimmed or changed.  A small
+    per-partition step puts the header line before each partition's lines.
     """
-    cols = [f.name for f in S.TABLES[table].fields]
-    df.select(*cols).write.options(**CSV_WRITE_OPTIONS).csv(path)
+    fields = S.TABLES[table].fields
+    header = ",".join(f.name for f in fields)
+    lines = df.select(F.concat_ws(",", *[csv_field(f.name, f.dataType) for f in fields]).alias("value"))
+    lines.mapInPandas(_prepend(header), "value string").write.text(path)
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

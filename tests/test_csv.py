@@ -264,3 +264,19 @@ def test_catalog_tables(spark, tmp_path):
 )
 def test_table_checks_match_oracle(spark, sf001, duck, job, sql):
     assert_same(rows_of(job(spark, sf001)), duck_rows(duck, sql), ordered=False)
+
+
+def test_export_quotes_what_needs_quotes(spark, tmp_path):
+    import glob
+
+    t = spark.createDataFrame(
+        [(1, " lead", "trail ", "a@x.edu", None), (2, "Zoë", 'Q"x', "b,c@x.edu", "")],
+        S.nullable_schema(S.TEACHER),
+    )
+    V.write_csv(t.coalesce(1), str(tmp_path / "t"), "teacher")
+    text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(str(tmp_path / "t" / "part-*"))))
+    assert text == (
+        "id,first_name,last_name,email,bio\n"
+        '1," lead","trail ",a@x.edu,\n'
+        '2,Zoë,"Q""x","b,c@x.edu",""\n'
+    )

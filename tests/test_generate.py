@@ -102,7 +102,7 @@ def test_generated_files_pass_the_csv_loader(spark, sf0001, tmp_path):
     jobs.generate_academy_data(spark, sf0001, 4, 40, 6, seed=9, out=out).collect()
     rows = []
     for table in S.TABLES:
-        for path in sorted(glob.glob(f"{out}/{table}/part-*.csv")):
+        for path in sorted(glob.glob(f"{out}/{table}/part-*")):
             with open(path, encoding="utf-8") as f:
                 lines = f.read().splitlines()
             name = f"{table}/{path.rsplit('/', 1)[1]}"

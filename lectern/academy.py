@@ -68,7 +68,9 @@ def write_academy(academy: Academy, folder: str, mode: str = "errorifexists") ->
     shuffle and lets later filters skip row groups.
     """
     for name, df in academy.items():
-        df.sortWithinPartitions(*WRITE_SORT[name]).write.mode(mode).parquet(table_path(folder, name))
+        keys = WRITE_SORT.get(name)
+        out = df.sortWithinPartitions(*keys) if keys else df
+        out.write.mode(mode).parquet(table_path(folder, name))
 
 
 def checkpoint_base(spark: SparkSession) -> str:

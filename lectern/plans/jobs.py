@@ -181,6 +181,10 @@ def enrollment_timeline(spark: SparkSession, path: str) -> DataFrame:
     return R.enrollment_timeline(read_academy(spark, path))
 
 
+def student_course_load(spark: SparkSession, path: str) -> DataFrame:
+    return R.student_course_load(read_academy(spark, path))
+
+
 # --- integrity ---------------------------------------------------------------
 
 

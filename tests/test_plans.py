@@ -19,7 +19,7 @@ REPORTS = [
     jobs.search_students, jobs.student_search_with_history, jobs.sample_students,
     jobs.teacher_directory, jobs.course_catalog, jobs.course_start_bounds, jobs.student_labels,
     jobs.enrollment_labels, jobs.course_completion_rates, jobs.teacher_grade_summary,
-    jobs.enrollment_timeline, jobs.check_not_null, jobs.check_lengths, jobs.check_primary_keys,
+    jobs.enrollment_timeline, jobs.student_course_load, jobs.check_not_null, jobs.check_lengths, jobs.check_primary_keys,
     jobs.check_unique_emails, jobs.check_foreign_keys, jobs.check_rules, jobs.integrity_summary,
     jobs.approx_distinct_students_per_course, jobs.approx_active_students, jobs.table_counts,
     jobs.id_high_water_marks,

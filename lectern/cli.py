@@ -1,7 +1,7 @@
 """Run an academy job from a shell.
 
-    spark-submit -m lectern.cli course_overview /data/academy --param teacher_id=5 \\
-        --param levels=Beginner,Advanced --write /data/reports/overview
+    spark-submit --py-files lectern.zip lectern/cli.py course_overview /data/academy \\
+        --param teacher_id=5 --param levels=Beginner,Advanced --write /data/reports/overview
 
 ``--param`` values are read as JSON when they parse (numbers, lists,
 ``null``), else as text; a comma-separated value for ``levels`` becomes a

@@ -50,15 +50,11 @@ def read_academy(spark: SparkSession, folder: str) -> Academy:
     return Academy(**{name: read_table(spark, folder, name) for name in S.TABLES})
 
 
-# Sort key within each written file: Parquet keeps min/max statistics per
-# row group, so filters on these columns (a course's roster, a student's
-# history, a lookup by id) skip the row groups that cannot match.
-WRITE_SORT = {
-    "teacher": ["id"],
-    "student": ["id"],
-    "course": ["id"],
-    "enrollment": ["course_id", "student_id"],
-}
+# Sort key within each written file of the large enrollment table: Parquet
+# keeps min/max statistics per row group, so a filter on a course (its
+# roster, its counts) skips the row groups that cannot match.  The other
+# tables keep their arrival order, which already follows their ids.
+WRITE_SORT = {"enrollment": ["course_id", "student_id"]}
 
 
 def write_academy(academy: Academy, folder: str, mode: str = "errorifexists") -> None:

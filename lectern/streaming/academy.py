@@ -12,9 +12,11 @@ micro-batches before it and records its own changes as a new partition:
 * counters: Structured Streaming's own aggregation state, with the complete
   counts written per micro-batch.
 
-Input rows seen by an earlier micro-batch (a request, update or file
-delivered twice, also across a restart) are skipped by an anti-join with the
-outcomes already recorded.  Input arrives in ``received_at`` order, so
+Input delivered twice (a request, an update or a whole file, also across a
+restart) is dropped by ``dropDuplicates`` on the stream's key before it
+reaches a micro-batch: Spark keeps the keys already seen in its checkpointed
+state store, so each input row is looked up once instead of being compared
+with every earlier outcome.  Input arrives in ``received_at`` order, so
 applying micro-batches one after another ends where the batch job ends.
 """
 
@@ -101,15 +103,14 @@ def stream_registrations(
     st = RegistrationStream(base.teacher.sparkSession, state)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = st.outcomes.rows(batch_id).select("request_id")
-        fresh = batch.join(seen, "request_id", "left_anti")
-        reg = W.register_students(st.academy(base, batch_id), fresh)
+        reg = W.register_students(st.academy(base, batch_id), batch)
         st.outcomes.write(reg.outcomes, batch_id)
         st.students.write(reg.new_students, batch_id)
         st.enrollments.write(reg.new_enrollments, batch_id)
         st.rejected.write(reg.rejected, batch_id)
 
-    return run_until_caught_up(requests, process, st.checkpoint, available_now=available_now)
+    once = requests.dropDuplicates(["request_id"])
+    return run_until_caught_up(once, process, st.checkpoint, available_now=available_now)
 
 
 # ---------------------------------------------------------------------------
@@ -120,7 +121,6 @@ class GradeStream:
     """State of a continuous grade-update job under ``state``."""
 
     def __init__(self, spark: SparkSession, state: str):
-        self.updates = BatchLog(spark, f"{state}/updates", _nullable(S.GRADE_UPDATES))
         self.changes = BatchLog(spark, f"{state}/changes", _nullable(S.ENROLLMENT))
         self.rejected = BatchLog(spark, f"{state}/rejected", _with_reason(S.GRADE_UPDATES))
         self.checkpoint = f"{state}/checkpoint"
@@ -142,18 +142,16 @@ def stream_grade_updates(
     st = GradeStream(base.sparkSession, state)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = st.updates.rows(batch_id).select("update_id")
-        fresh = batch.dropDuplicates(["update_id"]).join(seen, "update_id", "left_anti")
-        latest, rejected = W.latest_valid_updates(fresh)
+        latest, rejected = W.latest_valid_updates(batch)
         current = st.enrollment(base, batch_id)
         touched = current.join(
             latest.select(F.col("enrollment_id").alias("id")), "id", "left_semi"
         )
-        st.updates.write(fresh, batch_id)
         st.changes.write(W.apply_grade_updates(touched, latest), batch_id)
         st.rejected.write(rejected, batch_id)
 
-    return run_until_caught_up(updates, process, st.checkpoint, available_now=available_now)
+    once = updates.dropDuplicates(["update_id"])
+    return run_until_caught_up(once, process, st.checkpoint, available_now=available_now)
 
 
 # ---------------------------------------------------------------------------
@@ -191,9 +189,7 @@ def stream_deletion_requests(
     st = DeletionStream(base.teacher.sparkSession, state)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = st.outcomes.rows(batch_id).select("request_id")
-        fresh = batch.join(seen, "request_id", "left_anti")
-        res = W.apply_deletion_requests(st.academy(base, batch_id), fresh)
+        res = W.apply_deletion_requests(st.academy(base, batch_id), batch)
         st.outcomes.write(res.outcomes, batch_id)
         done = st.outcomes.all().filter(F.col("batch_id") == batch_id)
         st.tombstones.write(
@@ -203,7 +199,8 @@ def stream_deletion_requests(
             batch_id,
         )
 
-    return run_until_caught_up(requests, process, st.checkpoint, available_now=available_now)
+    once = requests.dropDuplicates(["request_id"])
+    return run_until_caught_up(once, process, st.checkpoint, available_now=available_now)
 
 
 # ---------------------------------------------------------------------------
@@ -229,14 +226,13 @@ def stream_csv_import(
     st = CsvStream(base.teacher.sparkSession, state)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = st.files.rows(batch_id).select("source_file")
-        fresh = batch.join(seen, "source_file", "left_anti")
-        res = V.load_csv_files(st.academy(base, batch_id), fresh)
+        res = V.load_csv_files(st.academy(base, batch_id), batch)
         st.files.write(res.files, batch_id)
         for t in S.TABLES:
             st.added[t].write(res.added[t], batch_id)
 
-    return run_until_caught_up(records, process, st.checkpoint, available_now=available_now)
+    once = records.dropDuplicates(["source_file", "record_no"])
+    return run_until_caught_up(once, process, st.checkpoint, available_now=available_now)
 
 
 # ---------------------------------------------------------------------------

@@ -57,3 +57,27 @@ def test_overview_filters_reach_the_scan_and_columns_are_pruned(spark, sf0001):
 def test_roster_filter_reaches_the_enrollment_scan(spark, sf0001):
     plan = plan_of(jobs.course_roster(spark, sf0001, course_id=7))
     assert "EqualTo(course_id,7)" in plan
+
+
+def test_write_and_load_plans_have_no_python_or_cartesian_work(spark, sf0001):
+    from lectern.academy import read_academy, read_table
+    from lectern.operators import generate as G
+    from lectern.operators import integrity as I
+    from lectern.operators import writes as W
+    from lectern.sources import csv_files as V
+
+    a = read_academy(spark, sf0001)
+    reg = W.register_students(a, read_table(spark, sf0001, "registration_requests"))
+    frames = {
+        "registration outcomes": reg.outcomes,
+        "new enrollments": reg.new_enrollments,
+        "grade updates": W.update_grades(a.enrollment, read_table(spark, sf0001, "grade_updates")).enrollment,
+        "deletion outcomes": W.apply_deletion_requests(a, read_table(spark, sf0001, "deletion_requests")).outcomes,
+        "csv files": V.load_csv_files(a, read_table(spark, sf0001, "csv_records")).files,
+        "quarantine": I.quarantine_invalid_rows(a).report,
+        "generated enrollments": G.generate_enrollments(G.generate_students(spark, 50), G.generate_courses(spark, a.teacher, 10)),
+    }
+    for name, df in frames.items():
+        plan = plan_of(df)
+        for word in FORBIDDEN:
+            assert word not in plan, (name, word)

@@ -71,7 +71,7 @@ def rule_catalog() -> list[tuple[str, str]]:
     return out
 
 
-def _flag_rules(df: DataFrame, table: str, flags: dict[str, Column]) -> DataFrame:
+def flag_rules(df: DataFrame, table: str, flags: dict[str, Column]) -> DataFrame:
     """Distinct (table_name, rule, id) for every row where a flag is true."""
     any_flag = reduce(lambda x, y: x | y, [F.coalesce(p, F.lit(False)) for p in flags.values()])
     rules = F.array(*[F.when(F.coalesce(p, F.lit(False)), F.lit(r)) for r, p in flags.items()])
@@ -90,7 +90,7 @@ def check_not_null(a: Academy) -> DataFrame:
     """Rows leaving a required column null; one row per (table, rule, id)."""
     return _union(
         [
-            _flag_rules(
+            flag_rules(
                 a.table(t), t, {f"not_null:{c}": F.col(c).isNull() for c in S.required_columns(t)}
             )
             for t in S.REPORT_ORDER
@@ -102,7 +102,7 @@ def check_lengths(a: Academy) -> DataFrame:
     """Strings longer than their declared maximum, counted in characters."""
     return _union(
         [
-            _flag_rules(
+            flag_rules(
                 a.table(t), t, {f"length:{c}": F.length(c) > F.lit(n) for c, n in S.MAX_LENGTHS[t].items()}
             )
             for t in S.REPORT_ORDER
@@ -171,7 +171,7 @@ def check_rules(a: Academy) -> DataFrame:
     by_table: dict[str, dict[str, Column]] = {}
     for t, r in CHECK_RULES:
         by_table.setdefault(t, {})[r] = preds[r]
-    return _union([_flag_rules(a.table(t), t, flags) for t, flags in by_table.items()])
+    return _union([flag_rules(a.table(t), t, flags) for t, flags in by_table.items()])
 
 
 def row_rule_flags(table: str) -> dict[str, Column]:
@@ -192,7 +192,7 @@ def all_violations(a: Academy) -> DataFrame:
     cols = ["table_name", "rule", "id"]
     return _union(
         [
-            *[_flag_rules(a.table(t), t, row_rule_flags(t)) for t in S.REPORT_ORDER],
+            *[flag_rules(a.table(t), t, row_rule_flags(t)) for t in S.REPORT_ORDER],
             check_primary_keys(a).select(*cols),
             check_unique_emails(a).select(*cols),
             check_foreign_keys(a).select(*cols),

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from lectern import schema as S
 from lectern.academy import Academy, checkpoint_base
-from lectern.operators.integrity import row_rule_flags
+from lectern.operators.integrity import flag_rules, row_rule_flags
 
 # Marks an unquoted empty field while parsing; it cannot occur in CSV text.
 _NULL_MARK = "\u0000"
@@ -409,3 +409,44 @@ def load_csv_files(a: Academy, records: DataFrame) -> CsvLoad:
         tables[table] = tables[table].unionByName(added[table])
     files_out = reduce(lambda x, y: x.unionByName(y), reports)
     return CsvLoad(files=files_out, academy=Academy(**tables), added=added)
+
+
+# ---------------------------------------------------------------------------
+# Loading a CSV folder
+
+
+@dataclass(frozen=True)
+class CsvFileLoad:
+    """Outcome of loading one CSV folder: the tables and the problems found."""
+
+    academy: Academy
+    problems: DataFrame
+    loaded: bool
+
+
+def load_csv_file(a: Academy, table: str, path: str) -> CsvFileLoad:
+    """Bulk-load a CSV folder written in ``table``'s layout, all or nothing.
+
+    Every field is read with the table schema and a malformed row fails the
+    read (FAILFAST).  The rows are then checked as :func:`load_csv_files`
+    checks a file: row rules, ids (and emails) already stored or repeated in
+    the folder, and parent ids missing from the parent tables.  ``problems``
+    lists (rule, id) pairs; the tables grow only when there is none.
+    """
+    rows = read_csv(a.teacher.sparkSession, path, table).checkpoint()
+    parts = [flag_rules(rows, table, row_rule_flags(table)).select("rule", "id")]
+    key_cols = ["id"] + (["email"] if table in EMAIL_TABLES else [])
+    for key in key_cols:
+        keyed = rows.filter(F.col(key).isNotNull())
+        stored = a.table(table).select(key).join(keyed.select(key).distinct(), key, "left_semi").distinct()
+        repeated = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(key)
+        taken = stored.unionByName(repeated).distinct()
+        parts.append(keyed.join(taken, key, "left_semi").select(F.lit(f"duplicate_{key}").alias("rule"), "id"))
+    for col, parent in PARENTS.get(table, []):
+        refs = rows.filter(F.col(col).isNotNull()).select("id", col)
+        found = a.table(parent).select(F.col("id").alias(col)).join(refs.select(col).distinct(), col, "left_semi").distinct()
+        parts.append(refs.join(found, col, "left_anti").select(F.lit(f"missing_{parent}").alias("rule"), "id"))
+    problems = reduce(lambda x, y: x.unionByName(y), parts).distinct().checkpoint()
+    ok = problems.limit(1).count() == 0
+    academy = a.with_tables(**{table: a.table(table).unionByName(rows)}) if ok else a
+    return CsvFileLoad(academy=academy, problems=problems, loaded=ok)

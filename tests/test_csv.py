@@ -280,3 +280,26 @@ def test_export_quotes_what_needs_quotes(spark, tmp_path):
         '1," lead","trail ",a@x.edu,\n'
         '2,Zoë,"Q""x","b,c@x.edu",""\n'
     )
+
+
+def test_load_csv_folder_all_or_nothing(spark, tmp_path):
+    a = _empty_academy(spark).with_tables(
+        teacher=spark.createDataFrame([(1, "Ada", "Berg", "ada@x.edu", None)], S.nullable_schema(S.TEACHER))
+    )
+    good = spark.createDataFrame(
+        [(10, "Python #10", None, "Beginner", 3, None, None, 1)], S.nullable_schema(S.COURSE)
+    )
+    bad = spark.createDataFrame(
+        [(11, "SQL #11", None, "Expert", 3, None, None, 1), (12, "SQL #12", None, "Beginner", 3, None, None, 9),
+         (12, "SQL #12", None, "Beginner", 3, None, None, 1)],
+        S.nullable_schema(S.COURSE),
+    )
+    V.write_csv(good, str(tmp_path / "good"), "course")
+    V.write_csv(bad, str(tmp_path / "bad"), "course")
+    ok = V.load_csv_file(a, "course", str(tmp_path / "good"))
+    assert ok.loaded and [r.id for r in ok.academy.course.collect()] == [10]
+    failed = V.load_csv_file(ok.academy, "course", str(tmp_path / "bad"))
+    assert not failed.loaded and failed.academy.course.count() == 1
+    assert {tuple(r) for r in failed.problems.collect()} == {
+        ("chk_course_level", 11), ("duplicate_id", 12), ("missing_teacher", 12)
+    }

@@ -158,6 +158,28 @@ def register_students(a: Academy, requests: DataFrame) -> Registration:
     )
 
 
+# ---------------------------------------------------------------------------
+# Column defaults
+
+
+def apply_defaults(table: str, rows: DataFrame) -> DataFrame:
+    """Give rows to insert into ``table`` every column, in schema order.
+
+    A column the rows omit gets its default: ``credits`` is 3 and any other
+    optional column is null.  A column that is present keeps its values, so
+    an explicit null credits stays null (and breaks the not-null rule).
+    """
+    out = []
+    for f in S.TABLES[table].fields:
+        if f.name in rows.columns:
+            out.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        elif f.name == "credits":
+            out.append(F.lit(S.DEFAULT_CREDITS).cast(f.dataType).alias(f.name))
+        else:
+            out.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return rows.select(*out)
+
+
 # ---------------------------------------------------------------------------
 # Enrollment in chosen courses
 

@@ -243,3 +243,13 @@ def test_enroll_existing_students(spark):
         (8, 3, 1, dt.date(2025, 2, 1), "active", None),
     ]
     assert {tuple(r) for r in res.per_choice.collect()} == {(1, 2, 1)}
+
+
+def test_apply_defaults(spark):
+    no_credits = spark.createDataFrame([(1, "T #1", "Beginner", 2)], "id bigint, title string, level string, teacher_id bigint")
+    got = W.apply_defaults("course", no_credits).collect()[0]
+    assert got.credits == 3 and got.description is None and W.apply_defaults("course", no_credits).columns == [
+        f.name for f in S.COURSE.fields
+    ]
+    explicit = spark.createDataFrame([(1, "T #1", "Beginner", None, 2)], "id bigint, title string, level string, credits int, teacher_id bigint")
+    assert W.apply_defaults("course", explicit).collect()[0].credits is None

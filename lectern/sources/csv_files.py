@@ -270,8 +270,22 @@ def resolve_file_conflicts(candidates: DataFrame, keys: DataFrame) -> DataFrame:
     """
     spark = candidates.sparkSession
     checkpoint_base(spark)
-    file_keys = keys.join(candidates, "source_file", "left_semi").select("source_file", "kind", "key").distinct().checkpoint()
-    state = candidates.select("source_file", F.lit("U").alias("state")).checkpoint()
+    all_keys = keys.join(candidates, "source_file", "left_semi").select("source_file", "kind", "key").distinct()
+    # Only keys held by two or more candidate files can decide anything;
+    # files without such a key load at once.
+    contested = (
+        all_keys.groupBy("kind", "key")
+        .agg(F.count(F.lit(1)).alias("_holders"))
+        .filter(F.col("_holders") > 1)
+        .select("kind", "key")
+    )
+    file_keys = all_keys.join(contested, ["kind", "key"], "left_semi").checkpoint()
+    in_contest = file_keys.select("source_file").distinct().withColumn("_contested", F.lit(True))
+    state = (
+        candidates.join(in_contest, "source_file", "left")
+        .select("source_file", F.when(F.col("_contested").isNull(), F.lit("L")).otherwise(F.lit("U")).alias("state"))
+        .checkpoint()
+    )
     while state.filter(F.col("state") == "U").limit(1).count() > 0:
         holders = file_keys.join(state.filter(F.col("state") != "X"), "source_file")
         first = holders.groupBy("kind", "key").agg(

@@ -35,3 +35,11 @@ def test_command_line_writes_a_job_result(spark, sf0001, tmp_path):
     main(["course_overview", sf0001, "--param", "levels=Beginner,Advanced", "--write", out])
     rows = spark.read.parquet(out).collect()
     assert rows and {r.level for r in rows} <= {"Beginner", "Advanced"}
+
+
+def test_shuffle_partitions_aim_at_128_mb():
+    from lectern.session import TARGET_PARTITION_BYTES, shuffle_partitions
+
+    assert shuffle_partitions(0) == 200
+    assert shuffle_partitions(1000 * TARGET_PARTITION_BYTES) == 1000
+    assert shuffle_partitions(1000 * TARGET_PARTITION_BYTES + 1) == 1001

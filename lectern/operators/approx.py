@@ -28,22 +28,22 @@ def approx_distinct_students_per_course(a: Academy, rsd: float = RSD) -> DataFra
 
 def approx_active_students(a: Academy, rsd: float = RSD) -> DataFrame:
     """Estimated distinct students with an active enrollment, per course level
-    as stored and overall (scope ``all``), in one pass with ``rollup``."""
+    as stored (scope ``level``) and for the whole academy (scope ``all``).
+
+    The overall row is a global aggregation, so it exists (as 0) even when
+    no enrollment is active.
+    """
     active = a.enrollment.filter(F.col("status") == "active").select("student_id", "course_id")
     levels = a.course.select(F.col("id").alias("course_id"), "level")
-    return (
-        active.join(levels, "course_id", "inner")
-        .rollup("level")
-        .agg(
-            F.approx_count_distinct("student_id", rsd).cast("double").alias("active_students"),
-            F.grouping("level").alias("_total"),
-        )
-        .select(
-            F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.lit("level")).alias("scope"),
-            F.when(F.col("_total") == 1, F.lit(None)).otherwise(F.col("level")).cast("string").alias("level"),
-            "active_students",
-        )
+    rows = active.join(levels, "course_id", "inner")
+    estimate = F.approx_count_distinct("student_id", rsd).cast("double").alias("active_students")
+    per_level = rows.groupBy("level").agg(estimate).select(
+        F.lit("level").alias("scope"), "level", "active_students"
+    )
+    overall = rows.agg(estimate).select(
+        F.lit("all").alias("scope"), F.lit(None).cast("string").alias("level"), "active_students"
     )
+    return per_level.unionByName(overall)
 
 
 # Exact counts the estimates are judged against.

@@ -24,3 +24,11 @@ def test_active_students(spark, sf001, duck):
     got = {(r.scope, r.level): r.active_students for r in jobs.approx_active_students(spark, sf001).collect()}
     want = {(r[0], r[1]): r[2] for r in duck_rows(duck, A.EXACT_ACTIVE_STUDENTS_SQL)}
     _within(got, want)
+
+
+def test_overall_row_exists_without_active_enrollments(spark):
+    from lectern import schema as S
+    from lectern.academy import Academy
+
+    empty = Academy(**{t: spark.createDataFrame([], S.nullable_schema(S.TABLES[t])) for t in S.TABLES})
+    assert [tuple(r) for r in A.approx_active_students(empty).collect()] == [("all", None, 0.0)]

@@ -7,6 +7,7 @@ DataFrames; nothing is updated in place.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass, replace
 
@@ -70,19 +71,27 @@ def write_academy(academy: Academy, folder: str, mode: str = "errorifexists") ->
 
 
 def checkpoint_base(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for checkpoints and intermediate tables: ``spark.checkpoint.dir``.
 
-    It is ``spark.checkpoint.dir`` when the cluster names one.  Otherwise a
-    folder under the session's warehouse directory is registered as the
-    checkpoint folder, since the warehouse is storage every executor sees.
+    A local session without that setting uses a folder under its warehouse
+    directory.  On a cluster a missing setting is an error, because a folder
+    of one machine's own would be out of reach for the others.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        base = f"{warehouse.rstrip('/')}/_lectern_checkpoints"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return spark.sparkContext.getCheckpointDir() or base
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_lectern_checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(base)
+    return context.getCheckpointDir() or base
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, written once to the shared checkpoint folder and read from there."""
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint()
 
 
 def work_dir(spark: SparkSession, label: str) -> str:

@@ -21,33 +21,32 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lectern import schema as S
+from lectern.academy import read_table, table_path
 
 
 def read_stream(
     spark: SparkSession,
     folder: str,
     table: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream of ``table``'s rows arriving as Parquet files in ``folder``.
 
-    ``file_glob`` keeps only matching file names, for a folder that holds
-    other tables too (``"<table>.parquet"``).  Files are read in arrival
-    order, ``max_files_per_trigger`` at a time.
+    Files are read in arrival order, ``max_files_per_trigger`` at a time.
     """
     declared = S.INPUTS.get(table) or S.TABLES[table]
     reader = spark.readStream.schema(S.nullable_schema(declared))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Stream the ``<table>.parquet`` file of a folder of tables."""
-    return read_stream(spark, folder, table, file_glob=f"{table}.parquet")
+    """Stream ``<table>.parquet`` of a folder of tables: one file, or a folder of part files."""
+    if not read_table(spark, folder, table).inputFiles():
+        raise FileNotFoundError(f"{table_path(folder, table)} holds no Parquet file")
+    # As a pattern, since a stream's plain path must be a folder.
+    return read_stream(spark, f"{table_path(folder, table)[:-1]}[t]", table)
 
 
 class BatchLog:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern import schema as S
-from lectern.academy import Academy
+from lectern.academy import Academy, checkpointed
 
 # Foreign keys as (child table, column, parent table, rule).
 FOREIGN_KEYS = [
@@ -145,15 +145,20 @@ def check_unique_emails(a: Academy) -> DataFrame:
 
 
 def check_foreign_keys(a: Academy) -> DataFrame:
-    """Child rows whose non-null reference has no parent row."""
+    """Child rows whose non-null reference has no parent row.
+
+    The missing ids come from the distinct references, so a parent that many
+    rows name costs one row per task; the child rows are then picked out.
+    """
     parts = []
     for child, col, parent, rule in FOREIGN_KEYS:
-        parent_ids = a.table(parent).select(F.col("id").alias(col)).distinct()
+        parent_ids = a.table(parent).select(F.col("id").alias(col))
+        named = a.table(child).filter(F.col(col).isNotNull()).select(col).distinct()
+        missing = named.join(parent_ids, col, "left_anti")
         parts.append(
             a.table(child)
-            .filter(F.col(col).isNotNull())
             .select("id", col)
-            .join(parent_ids, col, "left_anti")
+            .join(missing, col, "left_semi")
             .select(
                 F.lit(child).alias("table_name"),
                 F.lit(rule).alias("rule"),
@@ -207,9 +212,7 @@ def integrity_summary(a: Academy) -> DataFrame:
         [(i, t, r) for i, (t, r) in enumerate(rule_catalog())],
         "rule_no int, table_name string, rule string",
     )
-    counts = all_violations(a).groupBy("table_name", "rule").agg(
-        (F.count_distinct("id") + F.max(F.col("id").isNull().cast("int"))).alias("n")
-    )
+    counts = all_violations(a).groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("n"))
     return (
         catalog.join(counts, ["table_name", "rule"], "left")
         .orderBy("rule_no")
@@ -234,8 +237,8 @@ def quarantine_invalid_rows(a: Academy) -> Quarantine:
     against the stored parents.  ``report`` has one row per quarantined
     (table_name, id) with the number of stored rows and the sorted rules.
     """
-    flagged = all_violations(a).groupBy("table_name", "id").agg(
-        F.array_sort(F.collect_set("rule")).alias("rules")
+    flagged = checkpointed(
+        all_violations(a).groupBy("table_name", "id").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
     )
     clean: dict[str, DataFrame] = {}
     quarantined: dict[str, DataFrame] = {}

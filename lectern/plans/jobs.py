@@ -114,15 +114,17 @@ def teacher_status_counts_all(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upcoming_courses(
-    spark: SparkSession, path: str, as_of: dt.date | str = REPORTING_DATE
+    spark: SparkSession, path: str, as_of: dt.date | str | None = None
 ) -> DataFrame:
-    return R.upcoming_courses(read_academy(spark, path), as_of)
+    """Courses that start after a day, today unless given."""
+    return R.upcoming_courses(read_academy(spark, path), as_of or dt.date.today())
 
 
 def ongoing_courses(
-    spark: SparkSession, path: str, as_of: dt.date | str = REPORTING_DATE
+    spark: SparkSession, path: str, as_of: dt.date | str | None = None
 ) -> DataFrame:
-    return R.ongoing_courses(read_academy(spark, path), as_of)
+    """Courses that run on a day, today unless given."""
+    return R.ongoing_courses(read_academy(spark, path), as_of or dt.date.today())
 
 
 def top_completed_courses(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
@@ -274,7 +276,9 @@ def _run_delete(spark, path, out, label, fn, table, ids=None) -> DataFrame:
         ids_df = spark.createDataFrame([(int(i),) for i in ids], "id bigint")
     res = fn(a, ids_df)
     _write(res.outcomes, out, "outcomes")
-    write_academy(res.academy, out)
+    for name, df in res.academy.items():
+        if df is not a.table(name):
+            _write(df, out, name)
     return spark.read.parquet(table_path(out, "outcomes"))
 
 

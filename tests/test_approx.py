@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import duck_rows
+from comparing import duck_rows
 from lectern.operators import approx as A
 from lectern.plans import jobs
 

@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from conftest import assert_same, data_root, duck_rows, rows_of
+from comparing import assert_same, data_root, duck_rows, rows_of
 from lectern import schema as S
 from lectern.academy import Academy, read_academy, read_table
 from lectern.sources import catalog as C

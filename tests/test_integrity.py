@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same, duck_rows, rows_of
+from comparing import assert_same, duck_rows, rows_of
 from lectern import schema as S
 from lectern.academy import Academy
 from lectern.operators import integrity as I

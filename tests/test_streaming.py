@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import rows_of
+from comparing import rows_of
 from lectern import schema as S
 from lectern.academy import read_academy, read_table
 from lectern.operators import reports as R

@@ -8,7 +8,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import assert_same, data_root, duck_rows, rows_of
+from comparing import assert_same, data_root, duck_rows, rows_of
 from lectern import schema as S
 from lectern.academy import Academy, read_academy, read_table
 from lectern.operators import ids as D

@@ -72,13 +72,14 @@ def _shuffled(docs: DataFrame, seed: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, seed: int = 1) -> DataFrame:
-    """All rows of `docs` with size, source_size, target and `times`, how often the mix takes each.
+    """All rows of `docs` with source_size, target and `times`, how often the mix takes each.
 
     `docs` has doc_id, text and source; a null source is a source of its own. Rows without words
     are taken as often as their neighbours in the shuffle and add nothing. Equal rows are taken
-    together. The same rows give the same mix, however they are partitioned.
+    together. The same rows give the same mix, however they are partitioned. Columns of `docs` named as
+    a new one are replaced.
     """
-    docs = docs.drop("size", "source_size", "target", "times", "shuffle_key")
+    docs = docs.drop("source_size", "target", "times", "shuffle_key")
     keyed = _shuffled(docs, seed).select("source", "shuffle_key", word_count(F.col("text")).alias("size"))
     keyed = checkpointed(keyed.groupBy("source", "shuffle_key").agg(F.sum("size").alias("size")))
     sources = keyed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
@@ -101,9 +102,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     cuts = about.alias("a").join(last.alias("l"), F.col("a.source").eqNullSafe(F.col("l.source")), "left").select("a.*", *(f"last_{i}" for i in range(ROUNDS)))
     cuts = checkpointed(cuts.select(F.col("source").alias("of_source"), "source_size", "target", *(f"last_{i}" for i in range(ROUNDS))))
 
-    times = sum((F.coalesce(F.col("shuffle_key") <= F.col(f"last_{i}"), F.lit(False)).cast("int") for i in range(ROUNDS)), F.lit(0))
-    out = _shuffled(docs, seed).join(cuts, F.col("source").eqNullSafe(F.col("of_source")))
-    return out.select(*(docs[c] for c in docs.columns), "source_size", "target", times.alias("times"))
+    taken_in = (F.coalesce(F.col("d.shuffle_key") <= F.col(f"c.last_{i}"), F.lit(False)).cast("int") for i in range(ROUNDS))
+    out = _shuffled(docs, seed).alias("d").join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.of_source")))
+    return out.select(*(F.col(f"d.`{c}`") for c in docs.columns), "c.source_size", "c.target", sum(taken_in, F.lit(0)).alias("times"))
 
 
 def mixture_report(spark: SparkSession, path: str) -> DataFrame:

@@ -85,9 +85,8 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, url
     purity = (F.sum("blocked") + SMOOTHING) / (F.sum("labelled") + 2 * SMOOTHING)
     leaves = urls.groupBy("host", "template").agg(purity.alias("purity"))
     known = urls.join(leaves, ["host", "template"]).select("host", "path", "template", "purity")
-    judged = pages.join(known, ["host", "path"]).withColumn("fits", fits)
     own = F.when(F.col("purity") > PURITY, "block").otherwise("allow")
-    return judged.select(*pages.columns, F.col("fits.rule").alias("rule"), "template", "purity", F.coalesce("fits.verdict", own).alias("verdict"))
+    return pages.join(known, ["host", "path"]).select(*pages.columns, fits["rule"].alias("rule"), "template", "purity", F.coalesce(fits["verdict"], own).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, path: str) -> DataFrame:

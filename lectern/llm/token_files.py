@@ -105,6 +105,11 @@ class WaveletMatrix:
         return ids
 
 
+#: Byte-level vocabularies write each byte as one character: printable ones of Latin-1 as themselves, the rest from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+
+
 class Encoder:
     """Encodes texts with a byte-level tokenizer, each distinct piece between spaces only once.
 
@@ -122,10 +127,16 @@ class Encoder:
         self.keys, self.at, self.size, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _encode(self, pieces: list[str]) -> list[list[int]]:
-        """Ids of each piece. Those without white space at their end are encoded as lines of one text."""
-        out, lines = [[]] * len(pieces), []
+        """Ids of each piece.
+
+        A space and letters go straight to the vocabulary's merges, as no pattern splits them. Other
+        pieces without white space at their end are encoded as lines of one text.
+        """
+        out, lines, merges = [[]] * len(pieces), [], self.tokenizer.model
         for i, piece in enumerate(pieces):
-            if "\n" in piece or piece[-1:].isspace() or piece[:1] != " " or piece[1:2].isspace() or len(self.line) != 1:
+            if piece[:1] == " " and piece[1:].isalpha():
+                out[i] = [t.id for t in merges.tokenize(piece.encode().decode("latin-1").translate(BYTE_NAMES))]
+            elif "\n" in piece or piece[-1:].isspace() or piece[:1] != " " or piece[1:2].isspace() or len(self.line) != 1:
                 out[i] = self.tokenizer.encode(piece, add_special_tokens=False).ids
             else:
                 lines.append(i)

@@ -1,9 +1,10 @@
-"""Approximate distinct student counts with HyperLogLog++.
+"""Approximate distinct student counts with HyperLogLog sketches.
 
-``approx_count_distinct`` keeps a fixed-size sketch per group and merges
-sketches across tasks, so the cost does not grow with the number of rows a
-course holds.  A relative standard deviation of 1% keeps every estimate well
-inside 5% of the exact count.
+A sketch starts as a short list of hashes and grows to its full size only for
+groups with many students, so thousands of small courses cost little in the
+shuffle. Sketches merge across tasks and groups without counting anyone twice.
+With 2**14 registers the relative standard deviation is below 1%, which keeps
+every estimate well inside 5% of the exact count.
 """
 
 from __future__ import annotations
@@ -13,35 +14,36 @@ from pyspark.sql import functions as F
 
 from lectern.academy import Academy
 
-RSD = 0.01
+LOG2_REGISTERS = 14
 
 
-def approx_distinct_students_per_course(a: Academy, rsd: float = RSD) -> DataFrame:
+def approx_distinct_students_per_course(a: Academy, log2_registers: int = LOG2_REGISTERS) -> DataFrame:
     """Estimated distinct students per course in any status; 0 for empty courses."""
-    est = a.enrollment.groupBy("course_id").agg(
-        F.approx_count_distinct("student_id", rsd).alias("n")
-    )
-    return a.course.join(est, F.col("id") == F.col("course_id"), "left").select(
-        "id", "title", F.coalesce("n", F.lit(0)).cast("double").alias("distinct_students")
+    sketches = a.enrollment.groupBy("course_id").agg(F.hll_sketch_agg("student_id", log2_registers).alias("s"))
+    return a.course.join(sketches, F.col("id") == F.col("course_id"), "left").select(
+        "id", "title", F.coalesce(F.hll_sketch_estimate("s"), F.lit(0)).cast("double").alias("distinct_students")
     )
 
 
-def approx_active_students(a: Academy, rsd: float = RSD) -> DataFrame:
+def approx_active_students(a: Academy, log2_registers: int = LOG2_REGISTERS) -> DataFrame:
     """Estimated distinct students with an active enrollment, per course level
     as stored (scope ``level``) and for the whole academy (scope ``all``).
 
-    The overall row is a global aggregation, so it exists (as 0) even when
-    no enrollment is active.
+    The overall row merges the levels' sketches. It is a global aggregation, so
+    it exists (as 0) even when no enrollment is active.
     """
     active = a.enrollment.filter(F.col("status") == "active").select("student_id", "course_id")
     levels = a.course.select(F.col("id").alias("course_id"), "level")
-    rows = active.join(levels, "course_id", "inner")
-    estimate = F.approx_count_distinct("student_id", rsd).cast("double").alias("active_students")
-    per_level = rows.groupBy("level").agg(estimate).select(
-        F.lit("level").alias("scope"), "level", "active_students"
+    sketches = active.join(levels, "course_id").groupBy("level").agg(
+        F.hll_sketch_agg("student_id", log2_registers).alias("s")
     )
-    overall = rows.agg(estimate).select(
-        F.lit("all").alias("scope"), F.lit(None).cast("string").alias("level"), "active_students"
+
+    def estimate(sketch):
+        return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("active_students")
+
+    per_level = sketches.select(F.lit("level").alias("scope"), "level", estimate("s"))
+    overall = sketches.agg(F.hll_union_agg("s").alias("s")).select(
+        F.lit("all").alias("scope"), F.lit(None).cast("string").alias("level"), estimate("s")
     )
     return per_level.unionByName(overall)
 

@@ -311,7 +311,7 @@ def update_grades(enrollment: DataFrame, updates: DataFrame) -> GradeUpdate:
     space and must be exactly one of A to F; a non-null status must be exactly
     active, completed or dropped.  Per id, the last valid grade in
     (received_at, update_id) order wins, and the last valid non-null status.
-    Updates to unknown ids change nothing and are reported in ``unknown``.
+    Valid updates to unknown ids change nothing and are reported in ``unknown``.
     """
     latest, rejected = latest_valid_updates(updates)
     known_ids = (
@@ -323,6 +323,8 @@ def update_grades(enrollment: DataFrame, updates: DataFrame) -> GradeUpdate:
         updates.dropDuplicates(["update_id"])
         .join(latest.select("enrollment_id"), "enrollment_id", "left_semi")
         .join(known_ids, "enrollment_id", "left_anti")
+        .join(rejected.select("update_id"), "update_id", "left_anti")
+        .select(updates.columns)
     )
     return GradeUpdate(
         enrollment=apply_grade_updates(enrollment, latest), rejected=rejected, unknown=unknown

@@ -333,14 +333,20 @@ def create_academy_tables(
 
 
 def load_csv_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Load the CSV import files onto the stored tables; write the new tables,
-    the per-file report, the row counts and the id high-water marks under
-    ``out``; return the per-file report."""
+    """Load the CSV import files onto the stored tables; return the per-file report.
+
+    Written under ``out`` are that report, the rows that each table gains (a
+    table after the load is its stored files together with these), and the row
+    counts and id high-water marks after the load."""
     out = out or work_dir(spark, "csv-load")
-    res = V.load_csv_files(read_academy(spark, path), read_table(spark, path, "csv_records"))
+    stored = read_academy(spark, path)
+    res = V.load_csv_files(stored, read_table(spark, path, "csv_records"))
     _write(res.files, out, "files")
-    write_academy(res.academy, out)
-    loaded = read_academy(spark, out)
+    for name, rows in res.added.items():
+        _write(rows, out, name)
+    loaded = stored.with_tables(
+        **{name: stored.table(name).unionByName(read_table(spark, out, name)) for name in res.added}
+    )
     _write(Q.table_counts(loaded), out, "table_counts")
     _write(Q.id_high_water_marks(loaded), out, "id_high_water_marks")
     return spark.read.parquet(table_path(out, "files"))

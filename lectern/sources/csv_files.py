@@ -25,8 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,26 +82,30 @@ def csv_field(c: str, dtype: T.DataType) -> Column:
     return F.coalesce(col.cast("string"), F.lit(""))
 
 
-def _prepend(header: str):
-    def add_header(batches):
-        yield pd.DataFrame({"value": [header]})
-        yield from batches
+# The lower bits of ``monotonically_increasing_id`` number the rows within a partition.
+_ROW_BITS = (1 << 33) - 1
 
-    return add_header
 
-
-def write_csv(df: DataFrame, path: str, table: str) -> None:
+def write_csv(df: DataFrame, path: str, table: str) -> int:
     """Write ``df`` as UTF-8 CSV in the table's column order, a header on
-    top of every part file.
+    top of every part file with rows, and return the number of rows written.
 
     Lines are built with column expressions (:func:`csv_field`), so nulls and
-    empty strings stay distinct and no value is trimmed or changed.  A small
-    per-partition step puts the header line before each partition's lines.
+    empty strings stay distinct and no value is trimmed or changed.  The first
+    line of each partition brings the header with it.  The rows are counted
+    while they are written; an empty table gets a file with only the header.
     """
     fields = S.TABLES[table].fields
-    header = ",".join(f.name for f in fields)
-    lines = df.select(F.concat_ws(",", *[csv_field(f.name, f.dataType) for f in fields]).alias("value"))
-    lines.mapInPandas(_prepend(header), "value string").write.text(path)
+    header = F.lit(",".join(f.name for f in fields))
+    line = F.concat_ws(",", *[csv_field(f.name, f.dataType) for f in fields])
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)) == 0
+    lines = df.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line).alias("value"))
+    written = Observation()
+    lines.observe(written, F.count(F.lit(1)).alias("rows")).write.text(path)
+    rows = written.get["rows"]
+    if not rows:
+        df.sparkSession.range(1).select(header.alias("value")).write.mode("append").text(path)
+    return rows
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -111,21 +114,9 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def export_academy_csv(a: Academy, folder: str) -> DataFrame:
-    """Write the four tables as CSV folders and count the rows written.
-
-    The counts are read back from the written files, so they also prove the
-    files parse with the table schema.
-    """
-    spark = a.teacher.sparkSession
-    parts = []
-    for name, df in a.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        write_csv(df, path, name)
-        parts.append(
-            read_csv(spark, path, name).agg(F.count(F.lit(1)).alias("rows_written"))
-            .select(F.lit(name).alias("table_name"), "rows_written")
-        )
-    return reduce(lambda x, y: x.unionByName(y), parts)
+    """Write the four tables as CSV folders and report the rows written to each."""
+    counts = [(name, write_csv(df, f"{folder.rstrip('/')}/{name}", name)) for name, df in a.items()]
+    return a.teacher.sparkSession.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
 # ---------------------------------------------------------------------------

@@ -15,13 +15,23 @@ from lectern.academy import Academy
 def run_sql(a: Academy, text: str, params: dict[str, Any] | None = None) -> DataFrame:
     """Run a caller's SELECT with named parameters (``:name``) over the tables.
 
-    The four tables are registered as temporary views under their own names;
-    the dialect is Spark SQL and the parameters are bound, never spliced
-    into the text.
+    The four tables are temporary views under their own names while the
+    statement is analysed; the caller's views of these names are put back
+    afterwards.  The dialect is Spark SQL and the parameters are bound, never
+    spliced into the text.
     """
-    for name, df in a.items():
-        df.createOrReplaceTempView(name)
-    return a.teacher.sparkSession.sql(text, args=params or {})
+    spark = a.teacher.sparkSession
+    views = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    callers = {name: spark.table(name) for name, _ in a.items() if name in views}
+    try:
+        for name, df in a.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(text, args=params or {})
+    finally:
+        for name, _ in a.items():
+            spark.catalog.dropTempView(name)
+        for name, df in callers.items():
+            df.createOrReplaceTempView(name)
 
 
 def table_counts(a: Academy) -> DataFrame:

@@ -303,3 +303,35 @@ def test_load_csv_folder_all_or_nothing(spark, tmp_path):
     assert {tuple(r) for r in failed.problems.collect()} == {
         ("chk_course_level", 11), ("duplicate_id", 12), ("missing_teacher", 12)
     }
+
+
+def test_load_writes_only_the_rows_that_tables_gain(spark, sf0001, tmp_path):
+    out = str(tmp_path / "load")
+    files = jobs.load_csv_files(spark, sf0001, out).collect()
+    gained = {t: sum(f.data_records for f in files if f.loaded and f.target_table == t) for t in S.TABLES}
+    counts = {r.table_name: r.row_count for r in spark.read.parquet(f"{out}/table_counts.parquet").collect()}
+    for name in S.TABLES:
+        assert spark.read.parquet(f"{out}/{name}.parquet").count() == gained[name]
+        assert counts[name] == read_academy(spark, sf0001).table(name).count() + gained[name]
+
+
+def test_empty_table_is_exported_with_its_header(spark, tmp_path):
+    none = spark.createDataFrame([], S.nullable_schema(S.TEACHER))
+    assert V.write_csv(none, str(tmp_path / "t"), "teacher") == 0
+    assert spark.read.text(str(tmp_path / "t")).collect() == [("id,first_name,last_name,email,bio",)]
+    assert V.read_csv(spark, str(tmp_path / "t"), "teacher").count() == 0
+
+
+def test_caller_sql_leaves_the_callers_views_alone(spark, sf0001):
+    spark.range(3).createOrReplaceTempView("student")
+    try:
+        counted = Q.run_sql(read_academy(spark, sf0001), "SELECT count(email) AS n FROM student")
+        again = Q.run_sql(read_academy(spark, sf0001), "SELECT count(email) AS n FROM student")
+        assert counted.first().n == again.first().n > 3
+        assert spark.table("student").count() == 3
+        assert "course" not in {t.name for t in spark.catalog.listTables() if t.isTemporary}
+        with pytest.raises(Exception):
+            Q.run_sql(read_academy(spark, sf0001), "SELECT nothing FROM student")
+        assert spark.table("student").count() == 3
+    finally:
+        spark.catalog.dropTempView("student")

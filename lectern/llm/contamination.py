@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.academy import checkpointed
+from lectern.llm.joins import broadcast_if_few
 from lectern.llm.words import WORD
 
 WORDS, CONTAINMENT = 5, 0.8
 SAMPLE = 16  # (1 - 0.8) ** 16 is below 1e-11
-BROADCAST_ROWS = 500_000  # of two numbers each
 
 
 def with_ngrams(rows: DataFrame, width: int = WORDS) -> DataFrame:
@@ -38,11 +38,6 @@ def with_ngrams(rows: DataFrame, width: int = WORDS) -> DataFrame:
     return rows.withColumn("grams", grams).drop("words")
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """Mark rows of two numbers for broadcasting if their counted number allows it."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def item_samples(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """(gram, item_id): the n-grams with the least hashes of each item, by the needs of its size class."""
     grams = items.select("item_id", F.explode(F.array_distinct("grams")).alias("gram"), F.size(F.array_distinct("grams")).alias("n"))
@@ -62,9 +57,9 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
     """
     items = checkpointed(with_ngrams(items.select("item_id", "text").where("item_id is not null"), width).drop("text")).where("size(grams) > 0")
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    samples = _small(checkpointed(item_samples(items, containment)))
+    samples = broadcast_if_few(checkpointed(item_samples(items, containment)))
     found = with_ngrams(docs, width).select("doc_id", F.explode_outer("grams").alias("gram")).join(samples, "gram")
-    candidates = _small(checkpointed(found.select("doc_id", "item_id").distinct()))
+    candidates = broadcast_if_few(checkpointed(found.select("doc_id", "item_id").distinct()))
     pairs = with_ngrams(docs.join(candidates, "doc_id"), width).select("doc_id", "item_id", F.col("grams").alias("in_doc"))
     item = F.array_distinct("grams")
     share = F.size(F.array_intersect(item, "in_doc")) / F.size(item)

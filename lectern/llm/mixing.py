@@ -7,7 +7,8 @@ its words reach the budget. A source whose target exceeds its size goes round ag
 documents is taken once or twice.
 
 Because every source is taken in shuffled order, the cut comes down to the last shuffle key taken
-per source and round. Texts are therefore never moved to decide on them.
+per source and round. Texts are therefore never moved to decide on them, and with up to FEW_SOURCES
+sources they are not moved at all.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.academy import checkpointed
+from lectern.llm.joins import broadcast_if_few
 from lectern.llm.words import WORD
 
 SHARE, ROUNDS, WEIGHTS = 1.5, 2, (5.0, 2.0, 1.0)
 ROWS_PER_BIN = 20_000
+FEW_SOURCES = 20_000
 
 
 def word_count(text: Column) -> Column:
@@ -88,6 +91,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     about = about.select("t.*", F.ceil(F.col("n") / ROWS_PER_BIN).alias("bins"))
     everything = Window.partitionBy(F.lit(0))
     about = checkpointed(about.withColumns({"budget": F.sum("target").over(everything), "all_bins": F.sum("bins").over(everything)}))
+    about = broadcast_if_few(about, FEW_SOURCES)
 
     rows = keyed.alias("k").join(about.alias("a"), F.col("k.source").eqNullSafe(F.col("a.source")))
     rows = rows.select("k.*", "source_size", "target", "budget", "all_bins", F.floor(F.col("shuffle_key") * F.col("bins")).alias("bin"))
@@ -103,7 +107,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     cuts = checkpointed(cuts.select(F.col("source").alias("of_source"), "source_size", "target", *(f"last_{i}" for i in range(ROUNDS))))
 
     taken_in = (F.coalesce(F.col("d.shuffle_key") <= F.col(f"c.last_{i}"), F.lit(False)).cast("int") for i in range(ROUNDS))
-    out = _shuffled(docs, seed).alias("d").join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.of_source")))
+    out = _shuffled(docs, seed).alias("d").join(broadcast_if_few(cuts, FEW_SOURCES).alias("c"), F.col("d.source").eqNullSafe(F.col("c.of_source")))
     return out.select(*(F.col(f"d.`{c}`") for c in docs.columns), "c.source_size", "c.target", sum(taken_in, F.lit(0)).alias("times"))
 
 

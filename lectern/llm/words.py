@@ -20,7 +20,7 @@ _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _BYTE = np.random.RandomState(7).randint(1, 2**63 - 1, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[_SPACE] = 0
 _LETTER_BASE, _WORD_BASE = 0x9E3779B97F4A7C15 | 3, 0xD1342543DE82EF95 & ~7 | 3
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 @lru_cache(maxsize=8)

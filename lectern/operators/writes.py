@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern import schema as S
@@ -69,19 +69,8 @@ def registration_reason() -> Column:
     )
 
 
-def register_students(a: Academy, requests: DataFrame) -> Registration:
-    """Register new students and enroll them in their chosen courses.
-
-    Requests count once per ``request_id`` and are judged in (received_at,
-    request_id) order.  The first reason found rejects a request:
-    ``missing_field`` (null or empty name or email; blanks pass),
-    ``too_long``, ``bad_date`` (null or before 2000-01-01) or
-    ``duplicate_email`` (exactly equal to a stored email or to an earlier
-    accepted request's).  Accepted requests get student ids above the stored
-    maximum in arrival order.  Each distinct existing course id chosen gives
-    an active, ungraded enrollment dated on the UTC day the request arrived;
-    unknown course ids are skipped and counted.
-    """
+def judge_registrations(a: Academy, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(every distinct request with the reason it is rejected for or null, the accepted ones with a ``student_id``)."""
     checkpoint_base(a.student.sparkSession)
     req = requests.dropDuplicates(["request_id"]).withColumn("_form", registration_reason())
     eligible = req.filter(F.col("_form").isNull())
@@ -118,8 +107,23 @@ def register_students(a: Academy, requests: DataFrame) -> Registration:
         high_water_mark(a.student),
         id_col="student_id",
     ).select("request_id", "student_id")
-    accepted = accepted.join(with_ids, "request_id")
+    return judged, accepted.join(with_ids, "request_id")
+
+
+def register_students(a: Academy, requests: DataFrame) -> Registration:
+    """Register new students and enroll them in their chosen courses.
 
+    Requests count once per ``request_id`` and are judged in (received_at,
+    request_id) order.  The first reason found rejects a request:
+    ``missing_field`` (null or empty name or email; blanks pass),
+    ``too_long``, ``bad_date`` (null or before 2000-01-01) or
+    ``duplicate_email`` (exactly equal to a stored email or to an earlier
+    accepted request's).  Accepted requests get student ids above the stored
+    maximum in arrival order.  Each distinct existing course id chosen gives
+    an active, ungraded enrollment dated on the UTC day the request arrived;
+    unknown course ids are skipped and counted.
+    """
+    judged, accepted = judge_registrations(a, requests)
     received_type = requests.schema["received_at"].dataType
     choices = accepted.select(
         "request_id",
@@ -133,7 +137,7 @@ def register_students(a: Academy, requests: DataFrame) -> Registration:
         "request_id", F.col("enrollments_created").alias("created"), F.col("courses_skipped").alias("skipped")
     )
     outcomes = (
-        judged.join(with_ids, "request_id", "left")
+        judged.join(accepted.select("request_id", "student_id"), "request_id", "left")
         .join(per_request, "request_id", "left")
         .select(
             "request_id",
@@ -331,6 +335,62 @@ def update_grades(enrollment: DataFrame, updates: DataFrame) -> GradeUpdate:
     )
 
 
+def changed_by_updates(enrollment: DataFrame, updates: DataFrame) -> DataFrame:
+    """The stored rows to which :func:`update_grades` gives another grade or status."""
+    latest, _ = latest_valid_updates(updates)
+    same_grade = F.col("final_grade").eqNullSafe(F.col("new_final_grade"))
+    same_status = F.col("status").eqNullSafe(F.coalesce("new_status", "status"))
+    return enrollment.join(latest, F.col("id") == F.col("enrollment_id")).filter(~(same_grade & same_status)).select(
+        enrollment.columns
+    )
+
+
+def enrollment_history(enrollment: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every status and grade of each enrollment id, with the time from and to which it held.
+
+    Version 0 is what is stored; a value in which the stored rows of an id
+    differ is null there. Each valid update (see :func:`update_grades`) that
+    changes the grade or status adds a version, in (received_at, update_id)
+    order. ``valid_from`` is null for version 0 and ``valid_to`` for the latest.
+    """
+    def agreed(c: str) -> Column:
+        one = (F.min(c) == F.max(c)) & (F.count(c) == F.count(F.lit(1)))
+        return F.when(one, F.min(c)).alias(c)
+
+    stored = enrollment.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("enrollment_id")).agg(
+        agreed("status"), agreed("final_grade")
+    )
+    valid = (
+        updates.dropDuplicates(["update_id"])
+        .withColumn("grade", strip_ws("new_grade"))
+        .filter(grade_update_reason().isNull())
+        .select(
+            "enrollment_id",
+            F.col("new_status").alias("status"),
+            F.col("grade").alias("final_grade"),
+            F.col("received_at").alias("valid_from"),
+            "update_id",
+        )
+    )
+    known = valid.join(stored.select("enrollment_id"), "enrollment_id", "left_semi").withColumn("first", F.lit(False))
+    events = stored.withColumn("first", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    order = Window.partitionBy("enrollment_id").orderBy(F.col("first").desc(), "valid_from", "update_id")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = events.withColumn("status", F.last("status", ignorenulls=True).over(so_far))
+    same = F.col("status").eqNullSafe(F.lag("status").over(order)) & F.col("final_grade").eqNullSafe(
+        F.lag("final_grade").over(order)
+    )
+    versions = states.withColumn("same", same & ~F.col("first")).filter(~F.col("same"))
+    return versions.select(
+        "enrollment_id",
+        (F.row_number().over(order) - 1).alias("version"),
+        "status",
+        "final_grade",
+        "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Deletes by id
 

@@ -15,11 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern import schema as S
 from lectern.academy import read_academy, read_table, table_path, work_dir, write_academy
 from lectern.operators import approx as A
 from lectern.operators import generate as G
 from lectern.operators import ids as D
 from lectern.operators import integrity as I
+from lectern.operators import seats as SE
+from lectern.operators import students as SU
+from lectern.operators import teaching as TE
 from lectern.operators import writes as W
 from lectern.sources import catalog as C
 from lectern.sources import csv_files as V
@@ -187,6 +191,29 @@ def student_course_load(spark: SparkSession, path: str) -> DataFrame:
     return R.student_course_load(read_academy(spark, path))
 
 
+def student_standing(spark: SparkSession, path: str) -> DataFrame:
+    return SU.student_standing(read_academy(spark, path))
+
+
+def recommend_next_courses(
+    spark: SparkSession, path: str, as_of: dt.date | str = REPORTING_DATE, k: int = 5
+) -> DataFrame:
+    """The upcoming courses that suit each student best."""
+    return TE.recommend_next_courses(read_academy(spark, path), as_of, k)
+
+
+def predict_dropout_risk(
+    spark: SparkSession, path: str, as_of: dt.date | str = REPORTING_DATE, out: str | None = None
+) -> DataFrame:
+    """Dropout risk per enrollment; written under ``out`` with its error on the
+    enrollments that were not learned from."""
+    out = out or work_dir(spark, "dropout-risk")
+    _write(TE.predict_dropout_risk(read_academy(spark, path), as_of), out, "risk")
+    risk = spark.read.parquet(table_path(out, "risk"))
+    _write(TE.holdout_error(risk), out, "holdout_error")
+    return risk.drop("level", "dropped")
+
+
 # --- integrity ---------------------------------------------------------------
 
 
@@ -307,6 +334,109 @@ def apply_deletion_requests(spark: SparkSession, path: str, out: str | None = No
     return spark.read.parquet(table_path(out, "outcomes"))
 
 
+def enrollment_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every status and grade that each enrollment has had."""
+    return W.enrollment_history(read_table(spark, path, "enrollment"), read_table(spark, path, "grade_updates"))
+
+
+def merge_duplicate_students(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Merge accounts with the same email; write the new student and enrollment
+    tables and the account list under ``out``."""
+    out = out or work_dir(spark, "merged-students")
+    res = SU.merge_duplicate_students(read_academy(spark, path))
+    _write(res.accounts, out, "accounts")
+    _write(res.student, out, "student")
+    _write(res.enrollment, out, "enrollment")
+    return spark.read.parquet(table_path(out, "accounts"))
+
+
+def allocate_course_seats(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Give seats to newly registered students in order of arrival; write the
+    allocation, the new enrollments and the waitlists under ``out``."""
+    out = out or work_dir(spark, "seats")
+    res = SE.allocate_course_seats(
+        read_academy(spark, path),
+        read_table(spark, path, "registration_requests"),
+        read_table(spark, path, "course_capacity"),
+    )
+    _write(res.outcomes, out, "outcomes")
+    _write(res.enrollments, out, "new_enrollment")
+    _write(res.waitlists, out, "waitlist")
+    return spark.read.parquet(table_path(out, "outcomes"))
+
+
+def course_waitlist_pressure(spark: SparkSession, path: str) -> DataFrame:
+    return SE.course_waitlist_pressure(
+        read_academy(spark, path),
+        read_table(spark, path, "registration_requests"),
+        read_table(spark, path, "course_capacity"),
+    )
+
+
+def nightly_academy_update(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Load files, register students, change grades and carry out deletions, each
+    on the tables as the step before left them.
+
+    Each step's tables, outcomes and rejects lie in a folder of its own under
+    ``out``, the final tables, their integrity summary and course overview in
+    ``out/final``. Returned are the rows that each step added, removed and
+    changed in each table."""
+    out = out or work_dir(spark, "nightly")
+    a = read_academy(spark, path)
+    report = []
+    rows = {name: df.count() for name, df in a.items()}
+
+    def record(stage: str, after: dict[str, int], removed: dict[str, int], changed: dict[str, int]) -> None:
+        stage_no = len(report) // len(rows) + 1
+        for name in S.REPORT_ORDER:
+            gone, now = removed.get(name, 0), after.get(name, rows[name])
+            report.append((stage_no, stage, name, now - rows[name] + gone, gone, changed.get(name, 0), now))
+            rows[name] = now
+
+    def stored(folder: str, *names: str) -> dict[str, DataFrame]:
+        return {name: read_table(spark, folder, name) for name in names}
+
+    loaded = f"{out}/load"
+    load_csv_files(spark, path, out=loaded)
+    new = {name: df for name, df in stored(loaded, *S.TABLES).items()}
+    a = a.with_tables(**{name: a.table(name).unionByName(df) for name, df in new.items()})
+    record("load_csv_files", {name: rows[name] + df.count() for name, df in new.items()}, {}, {})
+
+    registered = f"{out}/registration"
+    reg = W.register_students(a, read_table(spark, path, "registration_requests"))
+    _write(reg.outcomes, registered, "outcomes")
+    _write(reg.rejected, registered, "rejected_requests")
+    _write(reg.new_students, registered, "student")
+    _write(reg.new_enrollments, registered, "enrollment")
+    new = stored(registered, "student", "enrollment")
+    a = a.with_tables(**{name: a.table(name).unionByName(df) for name, df in new.items()})
+    record("register_students", {name: rows[name] + df.count() for name, df in new.items()}, {}, {})
+
+    graded = f"{out}/grades"
+    updates = read_table(spark, path, "grade_updates")
+    res = W.update_grades(a.enrollment, updates)
+    changed = W.changed_by_updates(a.enrollment, updates).count()
+    _write(res.enrollment, graded, "enrollment")
+    _write(res.rejected, graded, "rejected_updates")
+    _write(res.unknown, graded, "unknown_updates")
+    a = a.with_tables(**stored(graded, "enrollment"))
+    record("update_grades", {}, {}, {"enrollment": changed})
+
+    final = f"{out}/final"
+    deleted = W.apply_deletion_requests(a, read_table(spark, path, "deletion_requests"))
+    _write(deleted.outcomes, final, "deletion_outcomes")
+    write_academy(deleted.academy, final)
+    a = read_academy(spark, final)
+    after = {name: df.count() for name, df in a.items()}
+    record("apply_deletion_requests", after, {name: rows[name] - n for name, n in after.items()}, {})
+
+    _write(I.integrity_summary(a), final, "integrity_summary")
+    _write(R.course_overview(a), final, "course_overview")
+    columns = "stage_no int, stage string, table_name string, rows_added bigint, rows_removed bigint, rows_changed bigint, rows_after bigint"
+    _write(spark.createDataFrame(report, columns), out, "report")
+    return spark.read.parquet(table_path(out, "report"))
+
+
 # --- sources and sinks ---------------------------------------------------------
 
 

@@ -107,11 +107,19 @@ CSV_RECORDS = T.StructType(
     ]
 )
 
+COURSE_CAPACITY = T.StructType(
+    [
+        T.StructField("course_id", T.LongType()),
+        T.StructField("seats", T.IntegerType()),
+    ]
+)
+
 INPUTS: dict[str, T.StructType] = {
     "registration_requests": REGISTRATION_REQUESTS,
     "grade_updates": GRADE_UPDATES,
     "deletion_requests": DELETION_REQUESTS,
     "csv_records": CSV_RECORDS,
+    "course_capacity": COURSE_CAPACITY,
 }
 
 # Allowed values of the CHECK constraints, compared exactly.

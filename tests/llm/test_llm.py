@@ -182,6 +182,15 @@ def test_language_model(spark):
     assert out.train_tokens[0] == out[~out.held_out].n_tokens.sum()
 
 
+def test_pairs_of_rare_words_count(spark):
+    """Made-up texts of 12,000 fixed pairs of words, all about equally rare: the second word is certain after the first."""
+    draw = random.Random(4)
+    rows = [(i, " ".join(f"a{k} b{k}" for k in draw.choices(range(12_000), k=800))) for i in range(300)]
+    out = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    held = out[out.held_out]
+    assert len(held) and (held.score > 0.6 * held.base_score).all()
+
+
 def test_quality_cascade(docs):
     good, shout = " ".join(made_up_words(11, 80)), " ".join(w.upper() + "!!" for w in made_up_words(12, 80))
     assert quality.first_rejection(good, quality.RULES) is None and quality.first_rejection(shout, quality.RULES)

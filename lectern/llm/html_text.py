@@ -1,7 +1,10 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped so that each block element begins a line. Elements that are no part of an article
-leave an empty line, and the bounds of an article leave a gap. Text lengths are summed over a sliding window of lines, links not counted.
+leave an empty line. What else an article or main element holds is the article, and all of it is kept.
+
+On a page without such an element, or with more text in one stretch outside them than in all of them,
+the article has to be found: text lengths are summed over a sliding window of lines, links not counted.
 Where the sum rises from nothing the text surges; where it falls back to nothing it dives. The text
 between such points is kept if it is long compared with the longest such stretch.
 """
@@ -47,9 +50,12 @@ def _apart(tag: str, attributes: str, in_article: bool) -> bool:
     return any(w in MARKS for named in _NAMED.findall(attributes) for w in re.split(r"[^a-z]+", named.lower()))
 
 
-def page_lines(page: str) -> list[tuple[str, int]]:
-    """Lines of text with their length outside links. Gaps of WINDOW empty lines stand around articles."""
-    lines: list[tuple[str, int]] = []
+def page_lines(page: str) -> list[tuple[str, int, bool]]:
+    """Lines of text with their length outside links, and whether an article or main element holds them.
+
+    Gaps of WINDOW empty lines stand around these elements.
+    """
+    lines: list[tuple[str, int, bool]] = []
     text: list[str] = []
     own, links, articles, skipped, depth, at = 0, 0, 0, "", 0, 0
 
@@ -57,14 +63,14 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         nonlocal own
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            lines.append((line, own))
+            lines.append((line, own, articles > 0))
         text.clear()
         own = 0
 
     def gap() -> None:
         end_line()
         if not articles:
-            lines.extend([("", 0)] * WINDOW)
+            lines.extend([("", 0, False)] * WINDOW)
 
     for m in [*_TAG.finditer(page), None]:
         piece, at = page[at : m.start() if m else len(page)], m.end() if m else at
@@ -98,7 +104,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         elif not closing and tag not in VOID and _apart(tag, m[4], articles > 0):
             if re.compile(rf"</{tag}\s*>", re.I).search(page, at):
                 end_line()
-                lines.append(("", 0))
+                lines.append(("", 0, False))
                 skipped, depth = tag, 1
     end_line()
     return lines
@@ -107,16 +113,22 @@ def page_lines(page: str) -> list[tuple[str, int]]:
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by a space; empty if there is no text."""
     lines = page_lines(page or "")
-    sums = [sum(own for _, own in lines[i : i + WINDOW]) for i in range(len(lines))]
+    outside = [0 if held else own for _, own, held in lines]
+    sums = [sum(outside[i : i + WINDOW]) for i in range(len(lines))]
     stretches, start = [], None
     for i, total in enumerate([*sums, 0]):
         if total and start is None:
             start = i
         elif not total and start is not None:
-            stretches.append((sum(own for _, own in lines[start:i]), start, i))
+            stretches.append((sum(outside[start:i]), start, i))
             start = None
     longest = max(stretches, default=(0,))[0]
-    return " ".join(line for n, a, b in stretches if n >= SHARE * longest for line, _ in lines[a:b] if line)
+    kept = [held for _, _, held in lines]
+    if longest > sum(own for _, own, held in lines if held):
+        for n, a, b in stretches:
+            if n >= SHARE * longest:
+                kept[a:b] = [True] * (b - a)
+    return " ".join(line for (line, _, _), keep in zip(lines, kept) if keep and line)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

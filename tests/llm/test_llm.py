@@ -220,6 +220,16 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_articles_are_kept_whole():
+    """Made-up pages: articles with adverts in a row, links alone and a short end, and one page whose article is only a teaser."""
+    long, end, ad = "word " * 400 + "first.", "The end is short.", "<div class=ad>Buy!</div>"
+    links = "".join(f"<li><a href=/{i}>Source {i}</a></li>" for i in range(5))
+    for tag in ("article", "main"):
+        page = f"<div>Out here.</div><{tag}><p>{long}</p>{ad * 4}<p>{end}</p><ul>{links}</ul><p>Thanks.</p>{ad}<p><a href=/x>More</a></p></{tag}><div>Out there.</div>"
+        assert html_text.main_text(page) == f"{long} {end} {' '.join(f'Source {i}' for i in range(5))} Thanks. More"
+    assert html_text.main_text(f"<div id=story><p>{long}</p></div><article><a href=/y>Next</a> Teaser.</article>") == f"{long} Next Teaser."
+
+
 def test_url_verdicts(spark):
     rows = [(1, "https://EXAMPLE.com/en/5?x"), (2, "http://www.example.com/en/5"), (3, "http://a.net/es/1#t"), (4, "http://a.net/de/1"), (5, "http://notexample.com/en/1"), (6, None), (7, "no scheme"), (8, "http://a.org")]
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}

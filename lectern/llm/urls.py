@@ -1,7 +1,8 @@
 """URL filters: explicit rules first, then a tree of path templates for the urls that no rule fits.
 
-Each host has a tree of path segments. A segment with many values, such as an article number, becomes
-a wildcard. Sister branches whose labelled urls are blocked at about the same rate are merged. What
+Each host has a tree of path segments. A segment with many values and few urls below each, such as an
+article number, becomes a wildcard; a section of the site does not, however many there are. Labels speak
+for values without any only where most values have some. Sister branches whose labelled urls are blocked at about the same rate are merged. What
 a url's template says is its labelled purity: the share of blocked among its labelled urls, smoothed
 by SMOOTHING urls of either kind, so that few labels or none do not condemn a template.
 """
@@ -18,7 +19,8 @@ from lectern.academy import checkpointed
 #: Verdict and place, as host suffix and start of the path.
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
 DEPTH = 4  # levels of the tree; what lies deeper shares a template
-MANY = 12  # values that make a segment variable
+MANY = 12  # values that a variable segment has at least
+FEW = 2.0  # urls below each value of a variable segment, on average, at most
 SMOOTHING, PURITY = 1.0, 0.8
 ALIKE = 2.0  # standard deviations
 
@@ -47,18 +49,23 @@ def longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
 def path_templates(urls: DataFrame, depth: int = DEPTH, many: int = MANY) -> DataFrame:
     """Add `template` to rows of (host, path, n, labelled, blocked), one for each host and path.
 
-    Level by level, a segment becomes `*` if its place under the same template has `many` values or
-    more, or `|` with the other merged branches if its labels fit the common rate.
+    Level by level, a segment is variable if its place under the same template has `many` values or more
+    and at most FEW urls for each. It then becomes `*`; but if most values have no labels, only those do.
+    Any other segment with labels becomes `|`, with the other merged branches, if they fit the common rate.
     """
     parts = F.filter(F.split("path", "/"), lambda x: x != "")
     urls = urls.withColumns({"parts": parts, "template": F.lit("")})
     for level in range(depth):
         urls = urls.withColumn("part", F.get("parts", F.lit(level)))
-        branches = urls.groupBy("host", "template", "part").agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"))
-        trees = branches.groupBy("host", "template").agg(F.count("part").alias("values"), F.sum("l").alias("all_l"), F.sum("b").alias("all_b"))
+        branches = urls.groupBy("host", "template", "part").agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"), F.count("part").alias("urls"))
+        known = F.count_if(F.col("part").isNotNull() & (F.col("l") > 0))
+        trees = branches.groupBy("host", "template").agg(
+            F.count("part").alias("values"), known.alias("known"), F.sum("urls").alias("all_urls"), F.sum("l").alias("all_l"), F.sum("b").alias("all_b"))
+        variable = (F.col("values") >= many) & (F.col("all_urls") <= FEW * F.col("values"))
+        spoken_for = (F.col("l") == 0) | (2 * F.col("known") > F.col("values"))
         rate = F.col("all_b") / F.col("all_l")
         apart = F.abs(F.col("b") - F.col("l") * rate) > ALIKE * F.sqrt(F.col("l") * rate * (1 - rate))
-        step = (F.when(F.col("part").isNull(), "").when(F.col("values") >= many, "/*")
+        step = (F.when(F.col("part").isNull(), "").when(variable & spoken_for, "/*")
                 .when((F.col("l") > 0) & ~apart, "/|").otherwise(F.concat(F.lit("/"), "part")))
         steps = branches.join(trees, ["host", "template"]).select(
             F.col("host").alias("h"), F.col("template").alias("t"), F.col("part").alias("p"), step.alias("step"))

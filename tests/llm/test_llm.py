@@ -243,3 +243,13 @@ def test_templates_condemn_unlabelled_siblings(spark):
     rows = [(i, f"http://shop.io/p/{i}/") for i in range(25)] + [(100 + i, f"http://news.io/p/{i}/") for i in range(20)]
     got = {r.page_id: r.verdict for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
     assert all(got[i] == "block" for i in range(25)) and all(got[100 + i] == "allow" for i in range(20))
+
+
+@pytest.mark.parametrize("pages", [1, 5])
+def test_many_sections_do_not_condemn_clean_ones(spark, pages):
+    """Made-up hosts with two blocked sections among more and more clean ones."""
+    rules = (("block", "net/es/"), ("block", "net/fr/"))
+    rows = [(n, f"http://h{n}.net/{part}/{i}") for n in (4, 11, 12, 40) for part in ["es", "fr", "en", "de", *(f"part{k}" for k in range(n - 4))]
+            for i in range(max(pages, 5 * (part in ("es", "fr"))))]
+    got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()
+    assert len(got) == len(rows) and all((r.verdict == "block") == r.path.startswith(("/es/", "/fr/")) for r in got)

@@ -2,18 +2,20 @@
 
 A sample of the documents proposes phrases that look frequent. One pass over all documents then counts
 these and their negative border: the phrases that were not proposed although all shorter ones within them
-were. If a phrase of the border turns out frequent, longer ones may have been missed; it joins the
-proposed ones, and a further pass counts what that adds to the border, until nothing new is frequent. The
-counts are exact and no frequent phrase is missed, whatever the sample held.
+were. Where a phrase of the border turns out frequent, longer ones around it may have been missed. Any such
+phrase holds a missed one of the border, so the next pass counts all phrases that do, and nothing
+frequent is left out, whatever the sample held.
 
-Tasks know the proposed phrases by a bit array of fixed size. Two phrases may share a bit; then some more
-phrases are counted than need be.
+The first pass counts hashes, and tasks know phrases by their bits in an array of fixed size. Two phrases
+may share a bit; then some more phrases are counted than need be. The last pass spells out the frequent
+phrases and counts them word by word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lectern.academy import checkpointed
+from lectern.llm.language_model import pack, unpack
 from lectern.llm.words import Words, mix, rolling, slices, split_words, text_bytes
 
 LONGEST, FREQUENT = 4, 30  # words of a phrase; occurrences
 SAMPLE = 4  # one of this many documents is in the sample
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1_000_000  # of text that a task holds as arrays
+TALLIED = 2_000_000  # hashes counted at once
+RANGE_BYTES = 16 << 20  # of text for each range of hashes
 BITS = 27  # of a phrase's hash, which name its bit in an array of 16 MB
 ENOUGH, REPORTED = 80, 2000  # percent of a phrase's occurrences within a longer one that make it a part; phrases of each language
 
@@ -62,6 +67,10 @@ class Pieces:
         n = max(0, len(self.piece) - width + 1)
         return self.piece[:n] == self.piece[width - 1 :]
 
+    def phrases(self, width: int) -> np.ndarray:
+        """Hashes of the `width` words from each word on."""
+        return rolling(self.hashes, width) if width > 1 else self.hashes
+
     def spelled(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
         """The words from each first to each last one, joined by spaces."""
         packed, offsets = _cut(self.words.data, self.words.starts, self.words.ends + 1)
@@ -83,48 +92,75 @@ def has_bits(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0
 
 
-def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of all phrases that might lie within longer ones, with their number in each slice."""
+def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Hashes of all phrases that might lie within longer ones."""
     for batch in (x for whole in batches for x in slices(whole, "text", SLICE_BYTES)):
         pieces = Pieces.of(batch)
-        found = [rolling(pieces.hashes, width)[pieces.within(width)] for width in range(1, LONGEST)]
-        hashes, times = np.unique(np.concatenate(found), return_counts=True)
-        yield pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "n": times})
+        found = [pieces.phrases(width)[pieces.within(width)] for width in range(1, LONGEST)]
+        yield np.concatenate(found)
+
+
+def _bordering(batches: Iterator[pa.RecordBatch], proposed: Broadcast) -> Iterator[np.ndarray]:
+    """Hashes of the proposed phrases and their border: the shorter ones that each begins and ends with are proposed."""
+    for batch in (x for whole in batches for x in slices(whole, "text", SLICE_BYTES)):
+        pieces, known = Pieces.of(batch), None
+        for width in range(1, LONGEST + 1):
+            hashes, keep = pieces.phrases(width), pieces.within(width)
+            if width > 1:
+                keep &= known[:-1][: len(keep)] & known[1:]
+            known = has_bits(proposed.value, hashes)
+            yield hashes[keep]
+
 
+TALLY = "range long, n long, keys binary, times binary"
 
-COUNTS = "lang string, phrase string, words int, hash long, proposed boolean, n long"
 
+def _tallied(found: Iterator[np.ndarray], ranges: int) -> Iterator[pa.RecordBatch]:
+    """Count hashes, a few million at once, and pack those of each range of hashes into one row."""
+    held: list[np.ndarray] = []
+    for hashes in chain(found, [None]):
+        if hashes is not None:
+            held.append(hashes)
+        if held and (hashes is None or sum(map(len, held)) > TALLIED):
+            keys, times = np.unique(np.concatenate(held), return_counts=True)
+            held = []
+            of = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+            cuts = np.flatnonzero(np.diff(of, prepend=ranges, append=ranges)) if len(keys) else []
+            rows = [(int(of[a]), b - a, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(times[a:b])) for a, b in zip(cuts, cuts[1:])]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["range", "n", "keys", "times"])
 
-def _counted(batches: Iterator[pa.RecordBatch], proposed: Broadcast, before: Broadcast | None) -> Iterator[pa.RecordBatch]:
-    """Proposed phrases and their border, with their number in each slice; and the number of all words, as a phrase of none.
 
-    Phrases that an earlier pass counted, by what was proposed `before`, are left out.
+def _frequent(tally: pa.Table, least: int) -> pa.Table:
+    """Hashes of a range that occur often enough."""
+    sizes = tally["n"].to_pylist()
+    keys = np.concatenate([np.cumsum(unpack(x, n), dtype=np.uint64) for x, n in zip(tally["keys"].to_pylist(), sizes)])
+    times = np.concatenate([unpack(x, n) for x, n in zip(tally["times"].to_pylist(), sizes)])
+    order = np.argsort(keys)
+    keys, times = keys[order], times[order]
+    begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return pa.table({"hash": keys[begins][np.add.reduceat(times, begins) >= least].view(np.int64)})
+
+
+NAMED = "lang string, phrase string, words int, n long"
+
+
+def _named(batches: Iterator[pa.RecordBatch], frequent: Broadcast, missed: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Frequent phrases and all that hold a missed one, in words, with their number in each slice.
+
+    A phrase of no words counts all words.
     """
-    now, old = proposed.value, before.value if before else None
     for batch in (x for whole in batches for x in slices(whole, "text", SLICE_BYTES)):
-        pieces = Pieces.of(batch)
-        hashes, known, earlier = pieces.hashes, None, None
+        pieces, around = Pieces.of(batch), None
+        yield pa.RecordBatch.from_pydict({"lang": batch.column("lang"), "phrase": pa.array([""] * batch.num_rows), "words": np.zeros(batch.num_rows, np.int32), "n": pieces.words.counts})
         for width in range(1, LONGEST + 1):
-            keep = pieces.within(width)
-            if width > 1:
-                hashes, parts, parts_before = rolling(pieces.hashes, width), known, earlier
-                keep &= parts[:-1] & parts[1:] if len(parts) else keep
-                if old is not None:
-                    keep &= ~(parts_before[:-1] & parts_before[1:]) if len(parts) else keep
-            known = has_bits(now, hashes)
-            earlier = has_bits(old, hashes) if old is not None else None
-            if width == 1 and old is not None:
-                continue
-            at = np.flatnonzero(keep)
-            own, first, times = np.unique(hashes[at], return_index=True, return_counts=True)
+            hashes = pieces.phrases(width)
+            holds = around[:-1][: len(hashes)] | around[1:] if width > 1 else np.zeros(len(hashes), bool)
+            at = np.flatnonzero((has_bits(frequent.value, hashes) | holds) & pieces.within(width))
+            around = holds | has_bits(missed.value, hashes)
+            _, first, times = np.unique(hashes[at], return_index=True, return_counts=True)
             at = at[first]
-            yield pa.RecordBatch.from_pydict({
-                "lang": batch.column("lang").take(pa.array(pieces.text[at])), "phrase": pieces.spelled(at, at + width - 1), "words": np.full(len(at), width, np.int32),
-                "hash": own.view(np.int64), "proposed": known[at], "n": times})
-        if old is None:
-            yield pa.RecordBatch.from_pydict({
-                "lang": batch.column("lang"), "phrase": pa.array([""] * batch.num_rows), "words": np.zeros(batch.num_rows, np.int32),
-                "hash": np.zeros(batch.num_rows, np.int64), "proposed": np.ones(batch.num_rows, bool), "n": pieces.words.counts})
+            yield pa.RecordBatch.from_pydict({"lang": batch.column("lang").take(pa.array(pieces.text[at])), "phrase": pieces.spelled(at, at + width - 1), "words": np.full(len(at), width, np.int32), "n": times})
 
 
 def phrase_bits(phrases: DataFrame) -> np.ndarray:
@@ -142,27 +178,24 @@ def frequent_phrases(docs: DataFrame, frequent: int = FREQUENT, sample: int = SA
 
     The phrase of no words counts all words of the language.
     """
-    context = docs.sparkSession.sparkContext
+    share = docs.sparkSession.sparkContext.broadcast
     lang = F.coalesce("lang", F.lit("und"))
-    texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"), "text")
+    docs = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"), "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(sample)).alias("part"))
+    texts = docs.drop("part")
     expected = frequent / sample
     likely = max(1, int(expected - 1.5 * expected**0.5))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(sample)) == 0).select(lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"), "text")
-    sampled = chosen.mapInArrow(_sampled, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    bits, before, passes = phrase_bits(sampled.where(F.col("n") >= likely)), None, []
-    while True:
-        proposed = context.broadcast(bits)
-        counts = texts.mapInArrow(lambda batches, now=proposed, old=before: _counted(batches, now, old), COUNTS)
-        counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), *(F.first(c).alias(c) for c in ("words", "hash", "proposed")))
-        passes.append(checkpointed(counts.where((F.col("n") >= frequent) | (F.col("words") == 0))))
-        missed = phrase_bits(passes[-1].where(~F.col("proposed") & (F.col("words") < LONGEST)))
-        if not missed.any():
-            break
-        bits, before = bits | missed, proposed
-    out = passes[0]
-    for more in passes[1:]:
-        out = out.union(more)
-    return out.select("lang", "phrase", "words", "n")
+    ranges = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1
+
+    def frequent_hashes(texts: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], least: int) -> DataFrame:
+        tally = texts.mapInArrow(lambda batches: _tallied(hashes(batches), ranges), TALLY)
+        return tally.groupBy("range").applyInArrow(lambda tally: _frequent(tally, least), "hash long")
+
+    proposed = phrase_bits(frequent_hashes(docs.where("part = 0").drop("part"), _sampled, likely))
+    known = share(proposed)
+    counted = phrase_bits(frequent_hashes(texts, lambda batches: _bordering(batches, known), frequent))
+    found, missed = share(counted), share(counted & ~proposed)
+    named = texts.mapInArrow(lambda batches: _named(batches, found, missed), NAMED)
+    return named.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= frequent) | (F.col("words") == 0))
 
 
 def rank_phrases(docs: DataFrame, frequent: int = FREQUENT, most: int = REPORTED) -> DataFrame:

@@ -32,6 +32,7 @@ LONGEST, FREQUENT = 4, 30  # words of a phrase; occurrences
 SAMPLE = 4  # one of this many documents is in the sample
 SLICE_BYTES = 1_000_000  # of text that a task holds as arrays
 TALLIED = 2_000_000  # hashes counted at once
+COUNTED = np.uint64(2**64 - 2**16)  # bits of a hash that tell phrases apart before they are spelled out
 RANGE_BYTES = 16 << 20  # of text for each range of hashes
 BITS = 27  # of a phrase's hash, which name its bit in an array of 16 MB
 ENOUGH, REPORTED = 80, 2000  # percent of a phrase's occurrences within a longer one that make it a part; phrases of each language
@@ -122,7 +123,7 @@ def _tallied(found: Iterator[np.ndarray], ranges: int) -> Iterator[pa.RecordBatc
         if hashes is not None:
             held.append(hashes)
         if held and (hashes is None or sum(map(len, held)) > TALLIED):
-            keys, times = np.unique(np.concatenate(held), return_counts=True)
+            keys, times = np.unique(np.concatenate(held) & COUNTED, return_counts=True)
             held = []
             of = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
             cuts = np.flatnonzero(np.diff(of, prepend=ranges, append=ranges)) if len(keys) else []

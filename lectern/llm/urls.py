@@ -1,6 +1,7 @@
 """URL filters: explicit rules first, then a tree of path templates for the urls that no rule fits.
 
-Each host has a tree of path segments. A segment with many values and few urls below each, such as an
+Each host has a tree of path segments. It grows from the host's root as long as a branch holds blocked urls
+and unlabelled ones, however deep that is; other branches need no closer look. A segment with many values and few urls below each, such as an
 article number, becomes a wildcard; a section of the site does not, however many there are. Labels speak
 for values without any only where most values have some. Sister branches whose labelled urls are blocked at about the same rate are merged. What
 a url's template says is its labelled purity: the share of blocked among its labelled urls, smoothed
@@ -15,14 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.academy import checkpointed
+from lectern.llm.joins import broadcast_if_few
 
 #: Verdict and place, as host suffix and start of the path.
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
-DEPTH = 4  # levels of the tree; what lies deeper shares a template
 MANY = 12  # values that a variable segment has at least
 FEW = 2.0  # urls below each value of a variable segment, on average, at most
 SMOOTHING, PURITY = 1.0, 0.8
 ALIKE = 2.0  # standard deviations
+FEW_URLS = 100_000  # or branches, that may be sent to all tasks
 
 
 def url_host(url: Column) -> Column:
@@ -46,32 +48,48 @@ def longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return F.array_max(F.array(*(fitting(*r) for r in rules)))
 
 
-def path_templates(urls: DataFrame, depth: int = DEPTH, many: int = MANY) -> DataFrame:
+def _branches(urls: DataFrame, many: int) -> DataFrame:
+    """For each next segment (`part`) of each branch (host, template): the step it adds to the template.
+
+    A segment is variable if its place under the same template has `many` values or more and at most FEW urls
+    for each. It then becomes `*`; but if most values have no labels, only those do. Any other segment with
+    labels becomes `|`, with the other merged branches, if they fit the common rate. `open` says whether
+    blocked and unlabelled urls lie behind the step.
+    """
+    branches = urls.groupBy("host", "template", "part").agg(
+        F.sum("n").alias("n"), F.sum("labelled").alias("l"), F.sum("blocked").alias("b"), F.count("part").alias("urls"))
+    known = F.count_if(F.col("part").isNotNull() & (F.col("l") > 0))
+    trees = branches.groupBy("host", "template").agg(
+        F.count("part").alias("values"), known.alias("known"), F.sum("urls").alias("all_urls"), F.sum("l").alias("all_l"), F.sum("b").alias("all_b"))
+    variable = (F.col("values") >= many) & (F.col("all_urls") <= FEW * F.col("values"))
+    spoken_for = (F.col("l") == 0) | (2 * F.col("known") > F.col("values"))
+    rate = F.col("all_b") / F.col("all_l")
+    apart = F.abs(F.col("b") - F.col("l") * rate) > ALIKE * F.sqrt(F.col("l") * rate * (1 - rate))
+    step = (F.when(F.col("part").isNull(), "").when(variable & spoken_for, "/*")
+            .when((F.col("l") > 0) & ~apart, "/|").otherwise(F.concat(F.lit("/"), "part")))
+    steps = checkpointed(branches.join(broadcast_if_few(trees, FEW_URLS), ["host", "template"]).select("host", "template", "part", step.alias("step"), "n", "l", "b"))
+    behind = steps.groupBy("host", "template", "step").agg(((F.sum("b") > 0) & (F.sum("n") > F.sum("l")) & (F.col("step") != "")).alias("open"))
+    return steps.select("host", "template", "part", "step").join(broadcast_if_few(behind, FEW_URLS), ["host", "template", "step"])
+
+
+def path_templates(urls: DataFrame, many: int = MANY) -> DataFrame:
     """Add `template` to rows of (host, path, n, labelled, blocked), one for each host and path.
 
-    Level by level, a segment is variable if its place under the same template has `many` values or more
-    and at most FEW urls for each. It then becomes `*`; but if most values have no labels, only those do.
-    Any other segment with labels becomes `|`, with the other merged branches, if they fit the common rate.
+    Each round adds a segment to the templates of the branches that are still open.
     """
     parts = F.filter(F.split("path", "/"), lambda x: x != "")
-    urls = urls.withColumns({"parts": parts, "template": F.lit("")})
-    for level in range(depth):
-        urls = urls.withColumn("part", F.get("parts", F.lit(level)))
-        branches = urls.groupBy("host", "template", "part").agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"), F.count("part").alias("urls"))
-        known = F.count_if(F.col("part").isNotNull() & (F.col("l") > 0))
-        trees = branches.groupBy("host", "template").agg(
-            F.count("part").alias("values"), known.alias("known"), F.sum("urls").alias("all_urls"), F.sum("l").alias("all_l"), F.sum("b").alias("all_b"))
-        variable = (F.col("values") >= many) & (F.col("all_urls") <= FEW * F.col("values"))
-        spoken_for = (F.col("l") == 0) | (2 * F.col("known") > F.col("values"))
-        rate = F.col("all_b") / F.col("all_l")
-        apart = F.abs(F.col("b") - F.col("l") * rate) > ALIKE * F.sqrt(F.col("l") * rate * (1 - rate))
-        step = (F.when(F.col("part").isNull(), "").when(variable & spoken_for, "/*")
-                .when((F.col("l") > 0) & ~apart, "/|").otherwise(F.concat(F.lit("/"), "part")))
-        steps = branches.join(trees, ["host", "template"]).select(
-            F.col("host").alias("h"), F.col("template").alias("t"), F.col("part").alias("p"), step.alias("step"))
+    mixed = urls.groupBy("host").agg(((F.sum("blocked") > 0) & (F.sum("n") > F.sum("labelled"))).alias("open"))
+    urls = checkpointed(urls.join(broadcast_if_few(mixed, FEW_URLS), "host").withColumns({"parts": parts, "template": F.lit("")}))
+    settled, level = urls.where("not open"), 0
+    urls = urls.where("open")
+    while not urls.isEmpty():
+        urls = urls.drop("open").withColumn("part", F.get("parts", F.lit(level)))
+        steps = broadcast_if_few(_branches(urls, many).select(
+            F.col("host").alias("h"), F.col("template").alias("t"), F.col("part").alias("p"), "step", "open"), FEW_URLS)
         same = (F.col("host") == F.col("h")) & (F.col("template") == F.col("t")) & F.col("part").eqNullSafe(F.col("p"))
-        urls = checkpointed(urls.join(steps, same).withColumn("template", F.concat("template", "step")).drop("h", "t", "p", "step"))
-    return urls.drop("parts", "part")
+        urls = checkpointed(urls.join(steps, same).withColumn("template", F.concat("template", "step")).drop("h", "t", "p", "part", "step"))
+        settled, urls, level = settled.unionByName(urls.where("not open")), urls.where("open"), level + 1
+    return settled.drop("parts", "open")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, url: str = "url") -> DataFrame:
@@ -88,12 +106,12 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, url
     labelled = pages.groupBy("host", "path").agg(F.count("*").alias("n")).withColumn("fits", fits)
     blocked = F.coalesce(F.col("fits.verdict") == "block", F.lit(False))
     labelled = labelled.select("host", "path", "n", F.when(F.col("fits").isNotNull(), F.col("n")).otherwise(0).alias("labelled"), F.when(blocked, F.col("n")).otherwise(0).alias("blocked"))
-    urls = path_templates(checkpointed(labelled))
+    urls = checkpointed(path_templates(checkpointed(labelled)))
     purity = (F.sum("blocked") + SMOOTHING) / (F.sum("labelled") + 2 * SMOOTHING)
     leaves = urls.groupBy("host", "template").agg(purity.alias("purity"))
-    known = urls.join(leaves, ["host", "template"]).select("host", "path", "template", "purity")
+    known = urls.join(broadcast_if_few(leaves, FEW_URLS), ["host", "template"]).select("host", "path", "template", "purity")
     own = F.when(F.col("purity") > PURITY, "block").otherwise("allow")
-    return pages.join(known, ["host", "path"]).select(*pages.columns, fits["rule"].alias("rule"), "template", "purity", F.coalesce(fits["verdict"], own).alias("verdict"))
+    return pages.join(broadcast_if_few(known, FEW_URLS), ["host", "path"]).select(*pages.columns, fits["rule"].alias("rule"), "template", "purity", F.coalesce(fits["verdict"], own).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, path: str) -> DataFrame:

@@ -31,8 +31,8 @@ from lectern.llm.words import Words, mix, rolling, slices, split_words, text_byt
 LONGEST, FREQUENT = 4, 30  # words of a phrase; occurrences
 SAMPLE = 4  # one of this many documents is in the sample
 SLICE_BYTES = 1_000_000  # of text that a task holds as arrays
-TALLIED = 2_000_000  # hashes counted at once
-COUNTED = np.uint64(2**64 - 2**16)  # bits of a hash that tell phrases apart before they are spelled out
+TALLIED = 3_000_000  # hashes counted at once
+COUNTED = np.uint64(2**64 - 2**24)  # bits of a hash that tell phrases apart before they are spelled out
 RANGE_BYTES = 16 << 20  # of text for each range of hashes
 BITS = 27  # of a phrase's hash, which name its bit in an array of 16 MB
 ENOUGH, REPORTED = 80, 2000  # percent of a phrase's occurrences within a longer one that make it a part; phrases of each language

@@ -73,5 +73,7 @@ def contaminated_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain no item."""
-    return docs.join(find_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose own text contains no item. Null texts stay; so do rows without an id, or that share one, if they are clean."""
+    text = F.xxhash64("text")
+    found = find_items(docs.select(text.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("key")).distinct()
+    return docs.join(found, text == F.col("key"), "left_anti")

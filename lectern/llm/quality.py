@@ -68,15 +68,21 @@ RULES = (
 )
 
 
-def order_rules(texts: list[str], rules: tuple[Rule, ...] = RULES) -> tuple[Rule, ...]:
-    """The rules by rejections per second over the sample, the best first; ties keep their order."""
-    sample = [(t, w) for t in texts if (w := t.split())]
-    gain = {}
-    for rule in rules:
-        began = time.perf_counter()
-        rejected = sum(len(w) >= rule.least and rule.share(t, w) > rule.limit for t, w in sample)
-        gain[rule.name] = rejected / max(time.perf_counter() - began, 1e-9)
-    return tuple(sorted(rules, key=lambda r: -gain[r.name]))
+def _try_rules(batches: Iterator[pa.RecordBatch], rules: tuple[Rule, ...]) -> Iterator[pa.RecordBatch]:
+    """For each rule, how many of the texts it rejects and how long that takes."""
+    for batch in batches:
+        sample = [(t, w) for t in batch.column(0).to_pylist() if t and (w := t.split())]
+        for rule in rules:
+            began = time.perf_counter()
+            rejected = sum(len(w) >= rule.least and rule.share(t, w) > rule.limit for t, w in sample)
+            yield pa.RecordBatch.from_pydict({"rule": [rule.name], "rejected": [rejected], "seconds": [time.perf_counter() - began]})
+
+
+def order_rules(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> tuple[Rule, ...]:
+    """The rules by rejections per second over a sample of texts (its only column), the best first; ties keep their order."""
+    tried = texts.mapInArrow(partial(_try_rules, rules=rules), "rule string, rejected long, seconds double")
+    gain = {name: rejected / max(seconds, 1e-9) for name, rejected, seconds in tried.groupBy("rule").agg(F.sum("rejected"), F.sum("seconds")).collect()}
+    return tuple(sorted(rules, key=lambda r: -gain.get(r.name, 0)))
 
 
 def first_rejection(text: str, rules: tuple[Rule, ...]) -> str | None:
@@ -129,16 +135,16 @@ def _measure(batches: Iterator[pa.RecordBatch], rules: tuple[Rule, ...], text: s
         yield pa.RecordBatch.from_pydict(rest | {text: column} | made)
 
 
-def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 500, text: str = "text") -> DataFrame:
+def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000, text: str = "text") -> DataFrame:
     """Add each document's measures and verdict.
 
     `base_failed` marks texts of under 50 words or with over half of their words in repeated 3-word
     windows. The others run through the cascade; `rejected_by` names the first rule that rejects
-    one, null if it is kept. A null text counts as empty and fails. Columns of `docs` named as a
-    measure are replaced; all other columns and every row stay. `sample_rows` bounds the rows on
-    which the order of the rules is estimated.
+    one, null if it is kept; where several would, it depends on the order. A null text counts as empty and fails. Columns of `docs` named as a
+    measure are replaced; all other columns and every row stay. The order of the rules is estimated on a
+    random sample of about `sample_rows` rows.
     """
-    ordered = order_rules([r[0] or "" for r in docs.select(text).limit(sample_rows).collect()], rules)
+    ordered = order_rules(docs.select(text).sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=1), rules)
     new = {x.split()[0] for x in MEASURES.split(", ")}
     docs = docs.select(*(c for c in docs.columns if c not in new and c != text), text)
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), MEASURES])
@@ -146,12 +152,12 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows:
 
 
 def document_quality(spark: SparkSession, path: str) -> DataFrame:
-    """Measures and verdict of every document, without its text."""
+    """Measures and verdict of every document, without its text and the rule that happened to come first."""
     docs = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text")
-    return judge_quality(docs).drop("text")
+    return judge_quality(docs).drop("text", "rejected_by")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that the cascade keeps, with their own columns."""
+    """The documents that the cascade keeps, with their own columns. Each row is judged by itself; null texts go."""
     own = docs.columns
     return judge_quality(docs).where(F.col("kept")).select(own)

@@ -119,7 +119,6 @@ class Encoder:
 
     def __init__(self, model: str, keep: int = 2_000_000):
         self.tokenizer, self.keep = Tokenizer.from_str(model), keep
-        self.tokenizer.encode_special_tokens = True
         self.line = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self._empty()
 

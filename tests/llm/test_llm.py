@@ -123,7 +123,6 @@ def test_contamination(spark, docs):
 def test_token_files_round_trip(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id, r.text or ""))
     want, start = [], 0
     for r in rows:

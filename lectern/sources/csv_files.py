@@ -271,43 +271,27 @@ def resolve_file_conflicts(candidates: DataFrame, keys: DataFrame) -> DataFrame:
         .select("kind", "key")
     )
     file_keys = all_keys.join(contested, ["kind", "key"], "left_semi").checkpoint()
-    in_contest = file_keys.select("source_file").distinct().withColumn("_contested", F.lit(True))
-    state = (
-        candidates.join(in_contest, "source_file", "left")
-        .select("source_file", F.when(F.col("_contested").isNull(), F.lit("L")).otherwise(F.lit("U")).alias("state"))
-        .checkpoint()
-    )
-    while state.filter(F.col("state") == "U").limit(1).count() > 0:
-        holders = file_keys.join(state.filter(F.col("state") != "X"), "source_file")
-        first = holders.groupBy("kind", "key").agg(
-            F.min(F.struct("source_file", "state")).alias("first")
-        )
-        judged = (
-            file_keys.join(state.filter(F.col("state") == "U"), "source_file")
-            .join(first, ["kind", "key"])
+    outcomes = [candidates.join(file_keys, "source_file", "left_anti").select("source_file", F.lit(True).alias("loaded"))]
+    # Only undecided files stay in ``file_keys``.  In each round those load that
+    # hold each of their keys first; others with a key of theirs do not.
+    while not file_keys.isEmpty():
+        first = file_keys.groupBy("kind", "key").agg(F.min("source_file").alias("first"))
+        loads = (
+            file_keys.join(first, ["kind", "key"])
             .groupBy("source_file")
-            .agg(
-                F.max(
-                    (F.col("first.source_file") != F.col("source_file")) & (F.col("first.state") == "L")
-                ).alias("conflict"),
-                F.max(
-                    (F.col("first.source_file") != F.col("source_file")) & (F.col("first.state") == "U")
-                ).alias("wait"),
-            )
+            .agg(F.bool_and(F.col("first") == F.col("source_file")).alias("loaded"))
+            .filter("loaded")
         )
-        state = (
-            state.join(judged, "source_file", "left")
-            .select(
-                "source_file",
-                F.when(F.col("state") != "U", F.col("state"))
-                .when(F.coalesce("conflict", F.lit(False)), F.lit("X"))
-                .when(F.coalesce("wait", F.lit(False)), F.lit("U"))
-                .otherwise(F.lit("L"))
-                .alias("state"),
-            )
+        taken = file_keys.join(loads, "source_file").select("kind", "key", F.col("source_file").alias("by"))
+        decided = (
+            file_keys.join(taken, ["kind", "key"])
+            .groupBy("source_file")
+            .agg(F.bool_and(F.col("by") == F.col("source_file")).alias("loaded"))
             .checkpoint()
         )
-    return state.select("source_file", (F.col("state") == "L").alias("loaded"))
+        outcomes.append(decided)
+        file_keys = file_keys.join(decided, "source_file", "left_anti").checkpoint()
+    return reduce(lambda x, y: x.unionByName(y), outcomes)
 
 
 @dataclass(frozen=True)

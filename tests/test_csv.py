@@ -335,3 +335,25 @@ def test_caller_sql_leaves_the_callers_views_alone(spark, sf0001):
         assert spark.table("student").count() == 3
     finally:
         spark.catalog.dropTempView("student")
+
+
+def test_conflicts_are_settled_in_file_order(spark):
+    """Chains of shared keys among made-up files, against one decision at a time."""
+    import random
+
+    from lectern.sources.csv_files import resolve_file_conflicts
+
+    draw = random.Random(3)
+    chain = {f"c{i:02}": {i, i + 1} for i in range(12)}
+    files = chain | {f"f{i:02}": {100 + draw.randint(0, 40) for _ in range(draw.randint(0, 5))} for i in range(40)}
+    want, held = {}, set()
+    for name in sorted(files):
+        want[name] = held.isdisjoint(files[name])
+        held |= files[name] if want[name] else set()
+    keys = [(name, "id", str(k)) for name, ks in [*files.items(), ("not a candidate", {0, 3})] for k in ks]
+    got = resolve_file_conflicts(
+        spark.createDataFrame([(name,) for name in files], "source_file string"),
+        spark.createDataFrame(keys, "source_file string, kind string, key string"),
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(want.items())
+    assert not all(want.values()) and got.count() == len(files)

@@ -246,9 +246,13 @@ def quarantine_invalid_rows(a: Academy) -> Quarantine:
     for t in S.REPORT_ORDER:
         table = a.table(t)
         ids = flagged.filter(F.col("table_name") == t).select(F.col("id").alias("flag_id"), "rules")
-        hit = table.join(ids, table["id"].eqNullSafe(ids["flag_id"]), "inner")
+        # Rows without an id always break a rule.  However many there are,
+        # they stay where they are and only learn the rules, held in one row.
+        nameless = table.filter(F.col("id").isNull()).join(F.broadcast(ids.filter(F.col("flag_id").isNull())), how="cross")
+        known = table.filter(F.col("id").isNotNull())
+        hit = known.join(ids, known["id"] == ids["flag_id"], "inner").unionByName(nameless)
         quarantined[t] = hit.drop("flag_id")
-        clean[t] = table.join(ids, table["id"].eqNullSafe(ids["flag_id"]), "left_anti")
+        clean[t] = known.join(ids, known["id"] == ids["flag_id"], "left_anti")
         reports.append(
             hit.groupBy("flag_id")
             .agg(F.count(F.lit(1)).alias("rows"), F.first("rules").alias("rules"))

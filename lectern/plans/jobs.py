@@ -449,10 +449,10 @@ def id_high_water_marks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_sql(
-    spark: SparkSession, path: str, text: str = Q.LEVEL_MIX_SQL, params: dict | None = None
+    spark: SparkSession, path: str, text: str = Q.REGISTRATION_YEARS_SQL, params: dict | None = None
 ) -> DataFrame:
-    """Run a caller's SELECT (default: enrollments per level in one status)."""
-    return Q.run_sql(read_academy(spark, path), text, Q.LEVEL_MIX_PARAMS if params is None else params)
+    """Run a caller's SELECT (default: enrollments and grades by year of registration)."""
+    return Q.run_sql(read_academy(spark, path), text, Q.REGISTRATION_YEARS_PARAMS if params is None else params)
 
 
 def create_academy_tables(

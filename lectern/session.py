@@ -26,6 +26,8 @@ ACADEMY_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Checkpoint files go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming deduplication keeps every key seen; RocksDB holds that state
     # off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -248,7 +248,8 @@ def quarantine_invalid_rows(a: Academy) -> Quarantine:
         ids = flagged.filter(F.col("table_name") == t).select(F.col("id").alias("flag_id"), "rules")
         # Rows without an id always break a rule.  However many there are,
         # they stay where they are and only learn the rules, held in one row.
-        nameless = table.filter(F.col("id").isNull()).join(F.broadcast(ids.filter(F.col("flag_id").isNull())), how="cross")
+        their_rules = ids.filter(F.col("flag_id").isNull()).select("rules").scalar()
+        nameless = table.filter(F.col("id").isNull()).select("*", F.col("id").alias("flag_id"), their_rules.alias("rules"))
         known = table.filter(F.col("id").isNotNull())
         hit = known.join(ids, known["id"] == ids["flag_id"], "inner").unionByName(nameless)
         quarantined[t] = hit.drop("flag_id")

@@ -25,7 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,10 +37,8 @@ from lectern.operators.integrity import flag_rules, row_rule_flags
 _NULL_MARK = "\u0000"
 
 CSV_READ_OPTIONS = {
-    "header": "true",
     "escape": '"',
     "nullValue": _NULL_MARK,
-    "multiLine": "true",
     "mode": "FAILFAST",
     "dateFormat": "yyyy-MM-dd",
 }
@@ -108,9 +106,57 @@ def write_csv(df: DataFrame, path: str, table: str) -> int:
     return rows
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files without their headers (``record``), where quoted fields may hold line breaks.
+
+    Each file is read in chunks, by as many tasks. A line break ends a record
+    if an even number of quotes stands before it in the file, so each chunk's
+    count of quotes tells where records begin in the next one. Only records of
+    several lines are put together by a shuffle. Blank lines between records
+    are skipped, and a carriage return before a line feed belongs to the break.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("chunk"),
+        F.monotonically_increasing_id().alias("line"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"')))).alias("quotes"),
+    )
+    earlier = Window.partitionBy("file", "chunk").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    lines = lines.withColumn("before", F.sum("quotes").over(earlier))
+    header = (F.col("chunk") == 0) & F.col("before").isNull()
+    lines = lines.withColumn("header", header).withColumn("odd", F.coalesce("before", F.lit(0)) % 2)
+
+    # One row per chunk: whether it begins inside quotes, and the last record begun before it.
+    chunks = lines.groupBy("file", "chunk").agg(
+        F.sum("quotes").alias("quotes"), *(F.max(F.when(F.col("odd") == odd, F.col("line"))).alias(f"last_{odd}") for odd in (0, 1))
+    )
+    previous = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("inside", F.coalesce(F.sum("quotes").over(previous), F.lit(0)) % 2)
+    begun = F.when(F.col("inside") == 0, F.col("last_0")).otherwise(F.col("last_1"))
+    chunks = chunks.select("file", "chunk", "inside", F.last(begun, ignorenulls=True).over(previous).alias("begun"))
+
+    begins = F.col("odd") == F.col("inside")
+    lines = lines.join(chunks, ["file", "chunk"]).filter(~F.col("header")).withColumn("begins", begins)
+    whole = F.col("begins") & (F.col("quotes") % 2 == 0)
+    so_far = Window.partitionBy("file", "chunk").orderBy("line")
+    first = F.coalesce(F.last(F.when(F.col("begins"), F.col("line")), ignorenulls=True).over(so_far), "begun")
+    parts = F.array_sort(F.collect_list(F.struct("chunk", "line", "value")))
+    joined = (
+        lines.withColumn("first", first)
+        .filter(~whole)
+        .groupBy("file", "first")
+        .agg(F.array_join(F.transform(parts, lambda x: x["value"]), "\n").alias("record"))
+    )
+    records = lines.filter(whole).select(F.col("value").alias("record")).unionByName(joined.select("record"))
+    return records.select(F.regexp_replace("record", "\r$", "").alias("record")).filter(F.col("record") != "")
+
+
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read CSV files written by :func:`write_csv` with the table schema."""
-    return spark.read.schema(S.nullable_schema(S.TABLES[table])).options(**CSV_READ_OPTIONS).csv(path)
+    """Read CSV files written by :func:`write_csv` with the table schema; a malformed record is an error."""
+    schema = S.nullable_schema(S.TABLES[table])
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+    return csv_records(spark, path).select(F.from_csv("record", ddl, CSV_READ_OPTIONS).alias("row")).select("row.*")
 
 
 def export_academy_csv(a: Academy, folder: str) -> DataFrame:

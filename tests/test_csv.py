@@ -282,6 +282,28 @@ def test_export_quotes_what_needs_quotes(spark, tmp_path):
     )
 
 
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    """Made-up bios with line breaks, quotes and blank lines, cut anywhere into chunks of 150 bytes."""
+    bios = [None, "", "plain", 'a "quoted"\nword, and\n\nmore', "\n", '"\n"', "x" * 400 + "\n" + "y" * 400, "ends\r\nso"]
+    rows = [(i, "Åsa", "Berg", f"t{i}@x.edu", bios[i % len(bios)]) for i in range(60)]
+    t = spark.createDataFrame(rows, S.nullable_schema(S.TEACHER))
+    V.write_csv(t.coalesce(1), str(tmp_path / "t"), "teacher")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "150")
+    try:
+        assert spark.read.text(str(tmp_path / "t")).select("_metadata.file_block_start").distinct().count() > 20
+        got = V.read_csv(spark, str(tmp_path / "t"), "teacher").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(map(tuple, got)) == rows
+
+
+def test_malformed_csv_record_fails_the_read(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("id,first_name,last_name,email,bio\r\n1,Ada,Berg,a@x.edu,\r\n\r\nx,Bo,Lind,b@x.edu,\r\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        V.read_csv(spark, str(tmp_path / "t.csv"), "teacher").collect()
+
+
 def test_load_csv_folder_all_or_nothing(spark, tmp_path):
     a = _empty_academy(spark).with_tables(
         teacher=spark.createDataFrame([(1, "Ada", "Berg", "ada@x.edu", None)], S.nullable_schema(S.TEACHER))

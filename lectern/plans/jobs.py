@@ -21,6 +21,7 @@ from lectern.operators import approx as A
 from lectern.operators import generate as G
 from lectern.operators import ids as D
 from lectern.operators import integrity as I
+from lectern.operators import progress as PR
 from lectern.operators import seats as SE
 from lectern.operators import students as SU
 from lectern.operators import teaching as TE
@@ -191,6 +192,10 @@ def student_course_load(spark: SparkSession, path: str) -> DataFrame:
     return R.student_course_load(read_academy(spark, path))
 
 
+def daily_learners(spark: SparkSession, path: str) -> DataFrame:
+    return PR.daily_learners(read_academy(spark, path))
+
+
 def student_standing(spark: SparkSession, path: str) -> DataFrame:
     return SU.student_standing(read_academy(spark, path))
 
@@ -294,6 +299,17 @@ def update_grades(spark: SparkSession, path: str, out: str | None = None) -> Dat
     return spark.read.parquet(table_path(out, "enrollment"))
 
 
+def update_certificates(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Bring certificates in line with the submitted grade changes; write what
+    becomes of each and the new register under ``out``."""
+    out = out or work_dir(spark, "certificates")
+    res = PR.update_certificates(read_academy(spark, path), read_table(spark, path, "grade_updates"))
+    _write(res, out, "certificate_changes")
+    changes = spark.read.parquet(table_path(out, "certificate_changes"))
+    _write(PR.certificate_register(changes), out, "certificates")
+    return changes
+
+
 def _run_delete(spark, path, out, label, fn, table, ids=None) -> DataFrame:
     out = out or work_dir(spark, label)
     a = read_academy(spark, path)

@@ -58,16 +58,21 @@ def read_academy(spark: SparkSession, folder: str) -> Academy:
 WRITE_SORT = {"enrollment": ["course_id", "student_id"]}
 
 
-def write_academy(academy: Academy, folder: str, mode: str = "errorifexists") -> None:
-    """Write the four tables under ``folder`` in the layout :func:`read_academy` reads.
+def write_table(df: DataFrame, folder: str, name: str, mode: str = "errorifexists") -> None:
+    """Write one table under ``folder`` where :func:`read_table` finds it.
 
     Each file is sorted locally by the table's lookup key, which costs no
     shuffle and lets later filters skip row groups.
     """
+    keys = WRITE_SORT.get(name)
+    out = df.sortWithinPartitions(*keys) if keys else df
+    out.write.mode(mode).parquet(table_path(folder, name))
+
+
+def write_academy(academy: Academy, folder: str, mode: str = "errorifexists") -> None:
+    """Write the four tables under ``folder`` in the layout :func:`read_academy` reads."""
     for name, df in academy.items():
-        keys = WRITE_SORT.get(name)
-        out = df.sortWithinPartitions(*keys) if keys else df
-        out.write.mode(mode).parquet(table_path(folder, name))
+        write_table(df, folder, name, mode)
 
 
 def checkpoint_base(spark: SparkSession) -> str:

@@ -18,6 +18,9 @@ reaches a micro-batch: Spark keeps the keys already seen in its checkpointed
 state store, so each input row is looked up once instead of being compared
 with every earlier outcome.  Input arrives in ``received_at`` order, so
 applying micro-batches one after another ends where the batch job ends.
+
+After every ``fold_every`` micro-batches the changes are folded into new copies
+of the tables, from which later micro-batches and restarts start.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from lectern import schema as S
 from lectern.academy import Academy
 from lectern.operators import writes as W
 from lectern.sources import csv_files as V
-from lectern.streaming.batches import BatchLog, run_until_caught_up
+from lectern.streaming.batches import FOLD_EVERY, BatchLog, Folds, run_until_caught_up
 
 OUTCOME = T.StructType(
     [
@@ -82,7 +85,8 @@ def _nullable(schema: T.StructType) -> T.StructType:
 class RegistrationStream:
     """State of a continuous registration job under ``state``."""
 
-    def __init__(self, spark: SparkSession, state: str):
+    def __init__(self, spark: SparkSession, state: str, fold_every: int = FOLD_EVERY):
+        self.folds = Folds(spark, f"{state}/folded", ["student", "enrollment"], fold_every)
         self.outcomes = BatchLog(spark, f"{state}/outcomes", OUTCOME)
         self.students = BatchLog(spark, f"{state}/students", _nullable(S.STUDENT))
         self.enrollments = BatchLog(spark, f"{state}/enrollments", _nullable(S.ENROLLMENT))
@@ -90,17 +94,19 @@ class RegistrationStream:
         self.checkpoint = f"{state}/checkpoint"
 
     def academy(self, base: Academy, before: int | None = None) -> Academy:
+        folded, tables = self.folds.latest(before)
+        base = base.with_tables(**tables)
         return base.with_tables(
-            student=base.student.unionByName(self.students.rows(before)),
-            enrollment=base.enrollment.unionByName(self.enrollments.rows(before)),
+            student=base.student.unionByName(self.students.rows(before, folded)),
+            enrollment=base.enrollment.unionByName(self.enrollments.rows(before, folded)),
         )
 
 
 def stream_registrations(
-    base: Academy, requests: DataFrame, state: str, available_now: bool = True
+    base: Academy, requests: DataFrame, state: str, available_now: bool = True, fold_every: int = FOLD_EVERY
 ) -> StreamingQuery:
     """Register students continuously as form submissions arrive."""
-    st = RegistrationStream(base.teacher.sparkSession, state)
+    st = RegistrationStream(base.teacher.sparkSession, state, fold_every)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         reg = W.register_students(st.academy(base, batch_id), batch)
@@ -108,6 +114,7 @@ def stream_registrations(
         st.students.write(reg.new_students, batch_id)
         st.enrollments.write(reg.new_enrollments, batch_id)
         st.rejected.write(reg.rejected, batch_id)
+        st.folds.fold(batch_id, lambda before: vars(st.academy(base, before)))
 
     once = requests.dropDuplicates(["request_id"])
     return run_until_caught_up(once, process, st.checkpoint, available_now=available_now)
@@ -120,14 +127,17 @@ def stream_registrations(
 class GradeStream:
     """State of a continuous grade-update job under ``state``."""
 
-    def __init__(self, spark: SparkSession, state: str):
+    def __init__(self, spark: SparkSession, state: str, fold_every: int = FOLD_EVERY):
+        self.folds = Folds(spark, f"{state}/folded", ["enrollment"], fold_every)
         self.changes = BatchLog(spark, f"{state}/changes", _nullable(S.ENROLLMENT))
         self.rejected = BatchLog(spark, f"{state}/rejected", _with_reason(S.GRADE_UPDATES))
         self.checkpoint = f"{state}/checkpoint"
 
     def enrollment(self, base: DataFrame, before: int | None = None) -> DataFrame:
         """``base`` with every upserted id replaced by its latest rows."""
-        changed = self.changes.all() if before is None else self.changes.before(before)
+        folded, tables = self.folds.latest(before)
+        base = tables.get("enrollment", base)
+        changed = self.changes.between(folded, before)
         # The last micro-batch that touched each id: a partial aggregation, so
         # an id with very many stored copies does not land in one task.
         last = changed.groupBy("id").agg(F.max("batch_id").alias("batch_id"))
@@ -136,10 +146,10 @@ class GradeStream:
 
 
 def stream_grade_updates(
-    base: DataFrame, updates: DataFrame, state: str, available_now: bool = True
+    base: DataFrame, updates: DataFrame, state: str, available_now: bool = True, fold_every: int = FOLD_EVERY
 ) -> StreamingQuery:
     """Apply grade and status updates continuously, upserting enrollments by id."""
-    st = GradeStream(base.sparkSession, state)
+    st = GradeStream(base.sparkSession, state, fold_every)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         latest, rejected = W.latest_valid_updates(batch)
@@ -149,6 +159,7 @@ def stream_grade_updates(
         )
         st.changes.write(W.apply_grade_updates(touched, latest), batch_id)
         st.rejected.write(rejected, batch_id)
+        st.folds.fold(batch_id, lambda before: {"enrollment": st.enrollment(base, before)})
 
     once = updates.dropDuplicates(["update_id"])
     return run_until_caught_up(once, process, st.checkpoint, available_now=available_now)
@@ -161,13 +172,16 @@ def stream_grade_updates(
 class DeletionStream:
     """State of a continuous delete-request job under ``state``."""
 
-    def __init__(self, spark: SparkSession, state: str):
+    def __init__(self, spark: SparkSession, state: str, fold_every: int = FOLD_EVERY):
+        self.folds = Folds(spark, f"{state}/folded", S.TABLES, fold_every)
         self.outcomes = BatchLog(spark, f"{state}/outcomes", DELETION_OUTCOME)
         self.tombstones = BatchLog(spark, f"{state}/tombstones", TOMBSTONE)
         self.checkpoint = f"{state}/checkpoint"
 
     def academy(self, base: Academy, before: int | None = None) -> Academy:
-        gone = self.tombstones.rows(before)
+        folded, tables = self.folds.latest(before)
+        base = base.with_tables(**tables)
+        gone = self.tombstones.rows(before, folded)
 
         def ids(table: str, as_col: str = "id") -> DataFrame:
             return gone.filter(F.col("table_name") == table).select(F.col("id").alias(as_col))
@@ -183,10 +197,10 @@ class DeletionStream:
 
 
 def stream_deletion_requests(
-    base: Academy, requests: DataFrame, state: str, available_now: bool = True
+    base: Academy, requests: DataFrame, state: str, available_now: bool = True, fold_every: int = FOLD_EVERY
 ) -> StreamingQuery:
     """Apply delete requests continuously with cascades and refusals."""
-    st = DeletionStream(base.teacher.sparkSession, state)
+    st = DeletionStream(base.teacher.sparkSession, state, fold_every)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         res = W.apply_deletion_requests(st.academy(base, batch_id), batch)
@@ -198,6 +212,7 @@ def stream_deletion_requests(
             ),
             batch_id,
         )
+        st.folds.fold(batch_id, lambda before: vars(st.academy(base, before)))
 
     once = requests.dropDuplicates(["request_id"])
     return run_until_caught_up(once, process, st.checkpoint, available_now=available_now)
@@ -210,26 +225,30 @@ def stream_deletion_requests(
 class CsvStream:
     """State of a continuous CSV import under ``state``."""
 
-    def __init__(self, spark: SparkSession, state: str):
+    def __init__(self, spark: SparkSession, state: str, fold_every: int = FOLD_EVERY):
+        self.folds = Folds(spark, f"{state}/folded", S.TABLES, fold_every)
         self.files = BatchLog(spark, f"{state}/files", FILE_OUTCOME)
         self.added = {t: BatchLog(spark, f"{state}/added_{t}", _nullable(S.TABLES[t])) for t in S.TABLES}
         self.checkpoint = f"{state}/checkpoint"
 
     def academy(self, base: Academy, before: int | None = None) -> Academy:
-        return Academy(**{t: base.table(t).unionByName(self.added[t].rows(before)) for t in S.TABLES})
+        folded, tables = self.folds.latest(before)
+        base = base.with_tables(**tables)
+        return Academy(**{t: base.table(t).unionByName(self.added[t].rows(before, folded)) for t in S.TABLES})
 
 
 def stream_csv_import(
-    base: Academy, records: DataFrame, state: str, available_now: bool = True
+    base: Academy, records: DataFrame, state: str, available_now: bool = True, fold_every: int = FOLD_EVERY
 ) -> StreamingQuery:
     """Load CSV import files as they arrive, each whole file at once."""
-    st = CsvStream(base.teacher.sparkSession, state)
+    st = CsvStream(base.teacher.sparkSession, state, fold_every)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         res = V.load_csv_files(st.academy(base, batch_id), batch)
         st.files.write(res.files, batch_id)
         for t in S.TABLES:
             st.added[t].write(res.added[t], batch_id)
+        st.folds.fold(batch_id, lambda before: vars(st.academy(base, before)))
 
     once = records.dropDuplicates(["source_file", "record_no"])
     return run_until_caught_up(once, process, st.checkpoint, available_now=available_now)

@@ -9,11 +9,15 @@ again after a failure or restart rewrites only its own partition and reads
 only the partitions of earlier batches, so it produces the same result and
 nothing is counted twice.  Structured Streaming's checkpoint records which
 input has been committed, so a restart resumes where the last run stopped.
+
+So that a long-running job does not read ever more partitions, it folds them
+into new copies of its tables from time to time (:class:`Folds`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lectern import schema as S
-from lectern.academy import read_table, table_path
+from lectern.academy import read_table, table_path, write_table
 
 
 def read_stream(
@@ -73,13 +77,49 @@ class BatchLog:
     def all(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def before(self, batch_id: int) -> DataFrame:
-        """Rows written by micro-batches earlier than ``batch_id``."""
-        return self.all().filter(F.col("batch_id") < F.lit(batch_id))
+    def between(self, after: int = -1, before: int | None = None) -> DataFrame:
+        """Rows written by micro-batches later than ``after`` and earlier than ``before``."""
+        rows = self.all().filter(F.col("batch_id") > F.lit(after))
+        return rows if before is None else rows.filter(F.col("batch_id") < F.lit(before))
+
+    def rows(self, before: int | None = None, after: int = -1) -> DataFrame:
+        return self.between(after, before).drop("batch_id")
+
+
+FOLD_EVERY = 100  # micro-batches
+
+
+class Folds:
+    """Copies of a job's tables into which all micro-batches up to some point are worked.
+
+    Every ``every`` micro-batches the tables are written anew to a folder of
+    their own, which is listed once it is complete. Later micro-batches, also
+    those after a restart, start from the last listed copy and read only the
+    changes made since. A micro-batch that is run again starts from the copy
+    that it started from before. Older copies are left in place; all but the
+    last two may be deleted.
+    """
 
-    def rows(self, before: int | None = None) -> DataFrame:
-        df = self.all() if before is None else self.before(before)
-        return df.drop("batch_id")
+    def __init__(self, spark: SparkSession, path: str, tables: Iterable[str], every: int = FOLD_EVERY):
+        self.spark, self.path, self.tables, self.every = spark, path, tuple(tables), every
+        self.log = BatchLog(spark, f"{path}/folds", T.StructType([T.StructField("folder", T.StringType())]))
+
+    def latest(self, before: int | None = None) -> tuple[int, dict[str, DataFrame]]:
+        """The last micro-batch worked into the tables, and the tables; -1 and none at first."""
+        last = self.log.between(before=before).orderBy(F.desc("batch_id")).first()
+        if last is None:
+            return -1, {}
+        return last.batch_id, {t: read_table(self.spark, last.folder, t) for t in self.tables}
+
+    def fold(self, batch_id: int, current: Callable[[int], dict[str, DataFrame]]) -> None:
+        """After every ``every``-th micro-batch, write the tables as ``current`` gives them before the next one."""
+        if (batch_id + 1) % self.every:
+            return
+        folder = f"{self.path}/tables-{uuid.uuid4().hex}"
+        tables = current(batch_id + 1)
+        for name in self.tables:
+            write_table(tables[name], folder, name)
+        self.log.write(self.spark.range(1).select(F.lit(folder).alias("folder")), batch_id)
 
 
 def run_until_caught_up(

@@ -49,7 +49,7 @@ def test_registrations(spark, sf001, tmp_path):
     base = read_academy(spark, sf001)
     chunks = _arrivals(sf001, "registration_requests", ["received_at", "request_id"])
     state = _run_in_arrivals(
-        spark, tmp_path, "registration_requests", chunks, lambda s, st: ST.stream_registrations(base, s, st)
+        spark, tmp_path, "registration_requests", chunks, lambda s, st: ST.stream_registrations(base, s, st, fold_every=2)
     )
     got = sorted(rows_of(BatchLog(spark, f"{state}/outcomes", ST.OUTCOME).rows()))
     batch = W.register_students(base, read_table(spark, sf001, "registration_requests"))
@@ -77,7 +77,7 @@ def test_deletion_requests(spark, folder, tmp_path):
     base = read_academy(spark, path)
     chunks = _arrivals(path, "deletion_requests", ["received_at", "request_id"])
     state = _run_in_arrivals(
-        spark, tmp_path, "deletion_requests", chunks, lambda s, st: ST.stream_deletion_requests(base, s, st)
+        spark, tmp_path, "deletion_requests", chunks, lambda s, st: ST.stream_deletion_requests(base, s, st, fold_every=2)
     )
     batch = W.apply_deletion_requests(base, read_table(spark, path, "deletion_requests"))
     got = sorted(rows_of(BatchLog(spark, f"{state}/outcomes", ST.DELETION_OUTCOME).rows()))
@@ -98,12 +98,34 @@ def test_csv_import(spark, sf001, tmp_path):
         mask = pa.compute.equal(t.column("source_file"), sf)
         chunks.append(t.filter(mask))
     chunks.append(chunks[0])  # the first file arrives a second time
-    state = _run_in_arrivals(spark, tmp_path, "csv_records", chunks, lambda s, st: ST.stream_csv_import(base, s, st))
+    state = _run_in_arrivals(spark, tmp_path, "csv_records", chunks, lambda s, st: ST.stream_csv_import(base, s, st, fold_every=3))
     got = sorted(rows_of(BatchLog(spark, f"{state}/files", ST.FILE_OUTCOME).rows()))
     want = sorted(rows_of(V.load_csv_files(base, read_table(spark, sf001, "csv_records")).files))
     assert got == want
 
 
+@pytest.mark.parametrize("fold_every", [1, 2])
+def test_folded_changes_end_where_the_batch_jobs_end(spark, sf0001, tmp_path, fold_every):
+    """Three arrivals: the last copy of the table holds the changes before it, and only later ones are read."""
+    base = read_table(spark, sf0001, "enrollment")
+    chunks = _arrivals(sf0001, "grade_updates", ["received_at", "update_id"])
+    state = _run_in_arrivals(
+        spark, tmp_path, "grade_updates", chunks,
+        lambda s, st: ST.stream_grade_updates(base, s, st, fold_every=fold_every),
+    )
+    grades = ST.GradeStream(spark, state, fold_every)
+    want = W.update_grades(base, read_table(spark, sf0001, "grade_updates")).enrollment
+    assert sorted(rows_of(grades.enrollment(base)), key=repr) == sorted(rows_of(want), key=repr)
+    folded, tables = grades.folds.latest()
+    assert folded == (2 if fold_every == 1 else 1)
+    assert {r.batch_id for r in grades.changes.between(folded).collect()} == ({2} if fold_every == 2 else set())
+    # What was folded is no longer taken from the tables given at the start.
+    nothing = base.limit(0)
+    assert sorted(rows_of(grades.enrollment(nothing)), key=repr) == sorted(rows_of(want), key=repr)
+    # A micro-batch that is run again starts where it started before.
+    assert grades.folds.latest(before=folded)[0] == folded - fold_every
+
+
 def test_counters(spark, sf001, tmp_path):
     a = read_academy(spark, sf001)
     # Enrollment rows carry no delivery id, so every stored row arrives once.

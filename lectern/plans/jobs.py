@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from lectern import schema as S
 from lectern.academy import read_academy, read_table, table_path, work_dir, write_academy
 from lectern.operators import approx as A
+from lectern.operators import exams as E
 from lectern.operators import generate as G
 from lectern.operators import ids as D
 from lectern.operators import integrity as I
 from lectern.operators import progress as PR
+from lectern.operators import repair as RE
 from lectern.operators import seats as SE
 from lectern.operators import students as SU
 from lectern.operators import teaching as TE
@@ -219,6 +221,14 @@ def predict_dropout_risk(
     return risk.drop("level", "dropped")
 
 
+def find_preparing_topics(spark: SparkSession, path: str) -> DataFrame:
+    return TE.find_preparing_topics(read_academy(spark, path))
+
+
+def schedule_exams(spark: SparkSession, path: str, as_of: dt.date | str = REPORTING_DATE) -> DataFrame:
+    return E.schedule_exams(read_academy(spark, path), as_of)
+
+
 # --- integrity ---------------------------------------------------------------
 
 
@@ -262,6 +272,16 @@ def quarantine_invalid_rows(spark: SparkSession, path: str, out: str | None = No
     return spark.read.parquet(f"{out}/report.parquet")
 
 
+def repair_academy_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the four tables with mended values and without repeated rows under
+    ``out``, and the log of all changes, which is returned."""
+    out = out or work_dir(spark, "repair")
+    stored = read_academy(spark, path)
+    write_academy(RE.repair_tables(stored), out)
+    _write(RE.repair_log(stored, read_academy(spark, out)), out, "changes")
+    return spark.read.parquet(table_path(out, "changes"))
+
+
 # --- ids and writes ------------------------------------------------------------
 
 
@@ -591,6 +611,12 @@ def stream_grade_updates(spark: SparkSession, path: str, state: str | None = Non
     return ST.GradeStream(spark, state).enrollment(base)
 
 
+def stream_grade_alerts(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
+    state = state or work_dir(spark, "stream-grade-alerts")
+    ST.stream_grade_alerts(read_table(spark, path, "enrollment"), read_table_stream(spark, path, "grade_updates"), state)
+    return ST.AlertStream(spark, state).alerts()
+
+
 def stream_deletion_requests(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
     state = state or work_dir(spark, "stream-deletions")
     ST.stream_deletion_requests(read_academy(spark, path), read_table_stream(spark, path, "deletion_requests"), state)

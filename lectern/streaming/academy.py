@@ -1,4 +1,4 @@
-"""Continuous registration, grade updates, deletes, CSV import and counters.
+"""Continuous registration, grade updates and alerts, deletes, CSV import and counters.
 
 Each job takes the tables as they stood at the start (``base``), a stream of
 input rows, and a ``state`` folder shared by all executors.  Every
@@ -7,6 +7,7 @@ micro-batches before it and records its own changes as a new partition:
 
 * registrations: new students and enrollments;
 * grade updates: the enrollment rows it upserted, by id;
+* grade alerts: the updates it accepted and the alerts that they raise;
 * deletes: tombstones of the deleted ids;
 * CSV import: the loaded rows;
 * counters: Structured Streaming's own aggregation state, with the complete
@@ -25,13 +26,17 @@ of the tables, from which later micro-batches and restarts start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lectern import schema as S
 from lectern.academy import Academy
+from lectern.functions import strip_ws
+from lectern.functions.columns import WHITE_SPACE_CLASS
 from lectern.operators import writes as W
 from lectern.sources import csv_files as V
 from lectern.streaming.batches import FOLD_EVERY, BatchLog, Folds, run_until_caught_up
@@ -67,6 +72,17 @@ FILE_OUTCOME = T.StructType(
     ]
 )
 
+GRADE_ALERT = T.StructType(
+    [
+        T.StructField("update_id", T.LongType()),
+        T.StructField("enrollment_id", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("previous_update_id", T.LongType()),
+        T.StructField("old_grade", T.StringType()),
+        T.StructField("new_grade", T.StringType()),
+    ]
+)
+
 TOMBSTONE = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("id", T.LongType())])
 
 
@@ -165,6 +181,108 @@ def stream_grade_updates(
     return run_until_caught_up(once, process, st.checkpoint, available_now=available_now)
 
 
+# ---------------------------------------------------------------------------
+# Grade alerts
+
+ALERT_SPAN = dt.timedelta(hours=24)
+
+
+class AlertStream:
+    """State of a continuous grade-alert job under ``state``."""
+
+    def __init__(self, spark: SparkSession, state: str, fold_every: int = FOLD_EVERY):
+        self.folds = Folds(spark, f"{state}/folded", ["grade_updates"], fold_every)
+        self.updates = BatchLog(spark, f"{state}/updates", S.GRADE_UPDATES)
+        self.judged = BatchLog(spark, f"{state}/judged", GRADE_ALERT)
+        self.checkpoint = f"{state}/checkpoint"
+
+    def recent(self, before: int | None = None) -> DataFrame:
+        """Accepted updates of earlier micro-batches, at least those of the last 24 hours."""
+        folded, tables = self.folds.latest(before)
+        since = self.updates.rows(before, folded)
+        return tables["grade_updates"].unionByName(since) if tables else since
+
+    def alerts(self) -> DataFrame:
+        """The alerts that hold: the last judgement of each update, if it is an alert."""
+        judgement = F.struct(*GRADE_ALERT.names)
+        last = self.judged.all().groupBy("update_id").agg(F.max_by(judgement, "batch_id").alias("last"))
+        return last.select("last.*").filter(F.col("previous_update_id").isNotNull())
+
+
+def _judge_updates(updates: DataFrame) -> DataFrame:
+    """Alerts among ``updates`` that a ``fresh`` row raises, or changes by coming before an older one.
+
+    An older row that is no alert any more has a null ``previous_update_id``.
+    """
+    in_order = Window.partitionBy("enrollment_id").orderBy("received_at", "update_id")
+    previous = F.lag(F.struct("update_id", "received_at", "new_grade", "fresh")).over(in_order)
+    soon = F.col("received_at") <= F.col("previous.received_at") + F.lit(ALERT_SPAN)
+    alert = F.coalesce(soon & (F.col("new_grade") != F.col("previous.new_grade")), F.lit(False))
+    return (
+        updates.withColumn("previous", previous)
+        .withColumn("alert", alert)
+        .filter((F.col("fresh") & F.col("alert")) | (~F.col("fresh") & F.col("previous.fresh")))
+        .select(
+            "update_id",
+            "enrollment_id",
+            "received_at",
+            F.when(F.col("alert"), F.col("previous.update_id")).alias("previous_update_id"),
+            F.col("previous.new_grade").alias("old_grade"),
+            "new_grade",
+        )
+    )
+
+
+def stream_grade_alerts(
+    enrollment: DataFrame, updates: DataFrame, state: str, available_now: bool = True, fold_every: int = FOLD_EVERY
+) -> StreamingQuery:
+    """Raise an alert when a stored enrollment's grade is changed again within 24 hours.
+
+    Only updates that a grade update would accept count. Each is compared with
+    the one just before it in (received_at, update_id) order, whichever
+    micro-batch brought that. A micro-batch reads back only the updates of the 24
+    hours before its first one, and only those are kept when the log is folded.
+    """
+    st = AlertStream(enrollment.sparkSession, state, fold_every)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        valid = batch.withColumn("grade", strip_ws("new_grade")).filter(W.grade_update_reason().isNull())
+        valid = valid.withColumn("new_grade", F.col("grade")).drop("grade")
+        stored = enrollment.select(F.col("id").alias("enrollment_id"))
+        stored = stored.join(valid.select("enrollment_id"), "enrollment_id", "left_semi").distinct()
+        st.updates.write(valid.join(stored, "enrollment_id", "left_semi"), batch_id)
+
+        fresh = st.updates.rows(batch_id + 1, batch_id - 1)
+        begin = fresh.select(F.min("received_at") - F.lit(ALERT_SPAN)).scalar()
+        earlier = st.recent(batch_id).filter(F.col("received_at") >= begin)
+        earlier = earlier.join(fresh.select("enrollment_id"), "enrollment_id", "left_semi")
+        both = fresh.withColumn("fresh", F.lit(True)).unionByName(earlier.withColumn("fresh", F.lit(False)))
+        st.judged.write(_judge_updates(both), batch_id)
+        st.folds.fold(batch_id, lambda before: {"grade_updates": last_day(st.recent(before))})
+
+    def last_day(rows: DataFrame) -> DataFrame:
+        return rows.filter(F.col("received_at") >= rows.select(F.max("received_at") - F.lit(ALERT_SPAN)).scalar())
+
+    once = updates.dropDuplicates(["update_id"])
+    return run_until_caught_up(once, process, st.checkpoint, available_now=available_now)
+
+
+GRADE_ALERTS_SQL = f"""
+WITH valid AS (
+  SELECT update_id, enrollment_id, received_at,
+         regexp_replace(new_grade, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g') AS grade
+  FROM (SELECT DISTINCT ON (update_id) * FROM grade_updates ORDER BY update_id)
+  WHERE enrollment_id IN (SELECT id FROM enrollment)
+    AND (new_status IS NULL OR new_status IN ('active', 'completed', 'dropped'))),
+pairs AS (
+  SELECT *, lag(update_id) OVER w AS previous_update_id, lag(grade) OVER w AS old_grade, lag(received_at) OVER w AS earlier
+  FROM valid WHERE grade IN ('A', 'B', 'C', 'D', 'E', 'F')
+  WINDOW w AS (PARTITION BY enrollment_id ORDER BY received_at, update_id))
+SELECT update_id, enrollment_id, received_at, previous_update_id, old_grade, grade AS new_grade
+FROM pairs WHERE grade <> old_grade AND received_at <= earlier + INTERVAL 24 HOURS
+"""
+
+
 # ---------------------------------------------------------------------------
 # Delete requests
 

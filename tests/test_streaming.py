@@ -6,13 +6,15 @@ in a later file; the stream is restarted after every file.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from comparing import rows_of
+from comparing import assert_same, duck_rows, rows_of
 from lectern import schema as S
 from lectern.academy import read_academy, read_table
 from lectern.operators import reports as R
@@ -71,6 +73,38 @@ def test_grade_updates(spark, sf001, tmp_path):
     assert got == want
 
 
+def test_grade_alerts(spark, sf001, duck, tmp_path):
+    base = read_table(spark, sf001, "enrollment")
+    chunks = _arrivals(sf001, "grade_updates", ["received_at", "update_id"])
+    state = _run_in_arrivals(
+        spark, tmp_path, "grade_updates", chunks, lambda s, st: ST.stream_grade_alerts(base, s, st, fold_every=2)
+    )
+    want = duck_rows(duck, ST.GRADE_ALERTS_SQL)
+    assert_same(rows_of(ST.AlertStream(spark, state).alerts()), want, ordered=False)
+
+
+def test_alerts_do_not_depend_on_how_updates_are_cut(spark, tmp_path):
+    """Updates made up here; two of one moment arrive in the reverse order of their ids."""
+    def at(hour, minute=0):
+        return dt.datetime(2025, 2, 1) + dt.timedelta(hours=hour, minutes=minute)
+
+    enrollment = spark.createDataFrame([(1, 1, 1, None, "active", None), (1, 1, 1, None, "active", "A"), (2, 2, 1, None, "active", None)], S.nullable_schema(S.ENROLLMENT))
+    arrivals = [
+        [(1, at(0), 1, "A", None), (2, at(0), 9, "A", None), (3, at(1), 2, " b", None), (4, at(1), 2, " B", None)],
+        [(1, at(0), 1, "A", None), (5, at(24), 1, "B", None), (6, at(25, 1), 2, "C", None), (7, at(25, 1), 9, "C", None)],
+        [(9, at(30), 1, "C", None), (10, at(30), 2, "C", "finished")],
+        [(8, at(30), 1, "C\t", None), (11, at(30), 2, "D", "completed")],
+    ]
+    chunks = [pa.Table.from_pylist([dict(zip(S.GRADE_UPDATES.names, r)) for r in rows], to_arrow_schema(S.GRADE_UPDATES)) for rows in arrivals]
+    for cuts in (chunks, [pa.concat_tables(chunks)]):
+        folder = tmp_path / str(len(cuts))
+        folder.mkdir()
+        state = _run_in_arrivals(spark, folder, "grade_updates", cuts, lambda s, st: ST.stream_grade_alerts(enrollment, s, st, fold_every=1))
+        assert sorted(rows_of(ST.AlertStream(spark, state).alerts())) == [
+            (5, 1, at(24), 1, "A", "B"), (8, 1, at(30), 5, "B", "C"), (11, 2, at(30), 6, "C", "D"),
+        ]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_deletion_requests(spark, folder, tmp_path):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)

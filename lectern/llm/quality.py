@@ -38,8 +38,18 @@ class Rule:
     least: int = 1
 
 
-def symbol_share(text: str, words: list[str]) -> float:
-    return sum(map(text.count, SYMBOLS)) / len(words)
+def _has_letter(word: str) -> bool:
+    return any(map(str.isalpha, word))
+
+
+def letterless_share(text: str, words: list[str]) -> float:
+    """Words without any letter, as in tables, lists of numbers and rulings."""
+    return sum(not _has_letter(w) for w in words) / len(words)
+
+
+def marked_word_share(text: str, words: list[str]) -> float:
+    """Words with both letters and symbols, as in markup and garbled text."""
+    return sum(_has_letter(w) for w in words if _SYMBOL.search(w)) / len(words)
 
 
 def capitals_share(text: str, words: list[str]) -> float:
@@ -60,7 +70,8 @@ def long_word_share(text: str, words: list[str]) -> float:
 
 
 RULES = (
-    Rule("symbols", symbol_share, 0.2),
+    Rule("words without letters", letterless_share, 0.2),
+    Rule("marked words", marked_word_share, 0.1),
     Rule("capitals", capitals_share, 0.5),
     Rule("exclamations", exclamation_share, 0.5),
     Rule("repeated lines", repeated_line_share, 0.5),

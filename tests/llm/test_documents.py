@@ -34,6 +34,16 @@ def test_measures_equal_plain_counts(spark):
     assert quality.judge_quality(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_rules_reject_what_labels_call_bad(spark, sf001):
+    """Two rules each find bad documents that no other rule finds, and none rejects a good one."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
+    rows = quality.judge_quality(docs).where("not base_failed").collect()
+    assert not [r.doc_id for r in rows if r.kept != (r.quality == 1)]
+    broken = [{x.name for x in quality.RULES if quality.first_rejection(r.text, (x,))} for r in rows if r.quality == 0]
+    alone = {next(iter(names)) for names in broken if len(names) == 1}
+    assert alone >= {"words without letters", "marked words"}
+
+
 def test_containment_equals_plain_sets(spark):
     """Made-up items of all lengths, cut into documents whole, in part and not at all."""
     draw = random.Random(10)

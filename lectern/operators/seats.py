@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,10 @@ from lectern.operators.writes import judge_registrations
 QUEUE_BLOCK = 100_000
 
 
+# Days relative to a course's start between which students enroll.
+FIRST_DAY, LAST_DAY = -30, 20
+
+
 def course_seats(a: Academy, capacity: DataFrame) -> DataFrame:
     """(course_id, title, end_date, seats, seats_taken) per course.
 
@@ -132,3 +137,53 @@ def course_waitlist_pressure(a: Academy, requests: DataFrame, capacity: DataFram
             "closed_requests",
         )
     )
+
+
+def forecast_course_size(a: Academy, as_of: dt.date | str) -> DataFrame:
+    """Enrollments known on a day, and expected in the end, for each course open for enrollment then.
+
+    Students enroll from 30 days before a course's start to 20 days after. Past
+    courses show which share of enrollments is there by each day of that span, how
+    large courses get, and how much their sizes differ. A course with few known
+    enrollments is expected to become like past ones; the more are known, and the
+    more past sizes differ, the more its own number counts. Only enrollments
+    dated up to ``as_of`` are used. An id stored more than once counts once.
+    """
+    day = F.lit(as_of).cast("date")
+    courses = a.course.select(F.col("id").alias("course_id"), F.date_diff(day, "start_date").alias("age"))
+    known = checkpointed(
+        a.enrollment.filter(F.col("enrollment_date") <= day)
+        .groupBy("course_id", "id")
+        .agg(F.min("enrollment_date").alias("first_day"))
+        .groupBy("course_id", F.date_diff(day, "first_day").alias("days_ago"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    sizes = known.groupBy("course_id").agg(F.sum("n").alias("n"))
+    past = courses.filter(F.col("age") > LAST_DAY)
+    size = F.coalesce("n", F.lit(0))
+    typical = past.join(sizes, "course_id", "left").agg(F.avg(size).alias("mean"), F.var_samp(size).alias("variance"))
+
+    # One row per day relative to the start: all enrollments made up to then.
+    at = F.greatest(F.least(F.col("age") - F.col("days_ago"), F.lit(LAST_DAY)), F.lit(FIRST_DAY))
+    made = past.join(known, "course_id").groupBy(at.alias("at")).agg(F.sum("n").alias("n"))
+    days = a.course.sparkSession.range(FIRST_DAY, LAST_DAY + 1).select(F.col("id").cast("int").alias("age"))
+    so_far = Window.orderBy("age")
+    shares = days.join(made, F.col("age") == F.col("at"), "left").select(
+        "age", F.try_divide(F.sum(size).over(so_far), F.sum(size).over(Window.partitionBy())).alias("share")
+    )
+    # Sizes as draws from a gamma distribution of past sizes: spread 0 means all alike.
+    spread = F.greatest(F.try_divide(F.col("variance") - F.col("mean"), F.col("mean") ** 2), F.lit(0.0))
+    missing = (1 - F.col("share")) * (1 + spread * F.col("known_enrollments"))
+    to_come = F.try_divide(missing, F.try_divide(F.lit(1), "mean") + spread * F.col("share"))
+    return (
+        courses.filter(F.col("age").between(FIRST_DAY, LAST_DAY - 1))
+        .join(sizes, "course_id", "left")
+        .withColumn("known_enrollments", size)
+        .join(shares, "age")
+        .crossJoin(typical)  # one row
+        .select(
+            "course_id",
+            "known_enrollments",
+            (F.col("known_enrollments") + F.coalesce(to_come, F.lit(0.0))).alias("expected_enrollments"),
+        )
+    )

@@ -225,6 +225,10 @@ def find_preparing_topics(spark: SparkSession, path: str) -> DataFrame:
     return TE.find_preparing_topics(read_academy(spark, path))
 
 
+def forecast_course_size(spark: SparkSession, path: str, as_of: dt.date | str = REPORTING_DATE) -> DataFrame:
+    return SE.forecast_course_size(read_academy(spark, path), as_of)
+
+
 def schedule_exams(spark: SparkSession, path: str, as_of: dt.date | str = REPORTING_DATE) -> DataFrame:
     return E.schedule_exams(read_academy(spark, path), as_of)
 

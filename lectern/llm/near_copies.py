@@ -1,10 +1,9 @@
 """Similarity join of documents on their word n-grams with a MinHash LSH forest.
 
 Each tree of the forest gives every document a label of several min-hashes, one byte of each. The sorted
-labels of a tree are a prefix trie: documents that share a prefix stand next to each other. Matching begins
-with whole labels. The documents that meet there tell how similar copies in these data are, and so which
-share of all copies a prefix of any length would find; the prefix is shortened until that share reaches the
-target.
+labels of a tree are a prefix trie: documents that share a prefix stand next to each other. The prefix is
+shortened until it finds even pairs that are just similar enough with the target chance, so how many copies
+are found does not depend on how similar most of them are.
 
 Documents that meet form candidate groups, in which every pair is then verified on the exact n-grams.
 Texts with the same n-grams are one node with a weight, so thousands of copies cost one comparison. A
@@ -28,7 +27,6 @@ from lectern.llm.words import Words, mix, rolling, slices, split_words
 
 WORDS, SIMILARITY = 5, 0.8
 TREES, DEPTH, RECALL = 24, 10, 0.9999
-MEASURED = 20_000  # pairs, on average, from which the prefix is chosen
 BLOCK_NODES, BLOCK_BYTES, CELL_BYTES = 1000, 8 << 20, 4 << 20
 
 
@@ -38,12 +36,9 @@ def meeting_chance(similarity: np.ndarray, length: int) -> np.ndarray:
 
 
 def prefix_length(similarities: np.ndarray, recall: float = RECALL) -> int:
-    """The longest prefix that finds enough of all pairs, given the similarities of those that whole labels find.
-
-    A pair that was found stands for as many as its chance of being found suggests.
-    """
-    stands_for, length = 1 / meeting_chance(similarities, DEPTH), DEPTH
-    while length > 1 and (stands_for * meeting_chance(similarities, length)).sum() < recall * stands_for.sum():
+    """The longest prefix that finds each pair of these similarities with at least this chance."""
+    length = DEPTH
+    while length > 1 and meeting_chance(similarities, length).min() < recall:
         length -= 1
     return length
 
@@ -136,14 +131,7 @@ def candidate_links(nodes: DataFrame, similarity: float, recall: float) -> DataF
     """Links (a, b) between nodes (node, labels) that may be similar; chains of links join those that meet."""
     entries = nodes.select("node", F.explode("labels").alias("label"))
     forest = checkpointed(entries.repartitionByRange("label").sortWithinPartitions("label", "node"))
-    found = _meet(forest, DEPTH)
-    some = found.distinct().where(F.pmod(F.xxhash64("a", "b"), F.lit(found.count() // MEASURED + 1)) == 0)
-    labels = nodes.select("node", F.array_join(F.transform("labels", lambda x: F.hex(F.substring(x, 2, DEPTH))), "").alias("hashes"))
-    pairs = some.join(labels.select(F.col("node").alias("a"), F.col("hashes").alias("x")), "a").join(labels.select(F.col("node").alias("b"), F.col("hashes").alias("y")), "b")
-    places = F.sequence(F.lit(1), F.lit(2 * TREES * DEPTH - 1), F.lit(2))
-    same = F.size(F.filter(places, lambda i: F.substring("x", i, F.lit(2)) == F.substring("y", i, F.lit(2)))) / (TREES * DEPTH)
-    measured = np.array([row[0] for row in pairs.select(same).collect()])
-    return _meet(forest, prefix_length(np.append(measured[measured >= similarity], similarity), recall))
+    return _meet(forest, prefix_length(np.array([similarity]), recall))
 
 
 def similar(sets: list[np.ndarray], others: list[np.ndarray] | None, least: float) -> np.ndarray:

@@ -42,7 +42,20 @@ def test_prefixes_shorten_until_the_recall_is_reached():
     assert near_copies.prefix_length(close) == near_copies.DEPTH
     length = near_copies.prefix_length(apart)
     assert near_copies.meeting_chance(apart[0], length) >= near_copies.RECALL > near_copies.meeting_chance(apart[0], length + 1)
-    assert length < near_copies.prefix_length(np.append(close, apart[:20])) < near_copies.DEPTH
+    assert near_copies.prefix_length(np.append(close, apart[:20])) == length
+
+
+def test_loose_copies_are_found_among_many_close_ones(spark):
+    """Made-up labels: 300 pairs agree in all trees, one pair only in five hashes of one tree."""
+    draw, rows = np.random.RandomState(3), []
+    for k in range(301):
+        labels, other = draw.randint(0, 256, (2, near_copies.TREES, near_copies.DEPTH + 1)).astype(np.uint8)
+        labels[:, 0] = other[:, 0] = np.arange(near_copies.TREES)
+        other[5, :6] = labels[5, :6]
+        for side, x in enumerate((labels, labels if k else other)):
+            rows.append((b"%d-%d" % (k, side), [tree.tobytes() for tree in x]))
+    links = near_copies.candidate_links(spark.createDataFrame(rows, "node binary, labels array<binary>"), 0.8, near_copies.RECALL)
+    assert {frozenset((bytes(r.a), bytes(r.b))) for r in links.collect()} == {frozenset((b"%d-0" % k, b"%d-1" % k)) for k in range(301)}
 
 
 def test_runs_of_labels_reach_over_parts(spark):

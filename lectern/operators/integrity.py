@@ -5,11 +5,12 @@ job that returns its violations.  Every check reads each table once and emits
 only violating rows, so the shuffles that follow (``distinct``, group counts)
 carry violations, not tables.
 
-* Uniqueness checks (``primary_key``, ``unique_email``) group with partial
-  aggregation, so a key held by a third of all rows costs one row per task.
-* Foreign keys are anti-joins against the distinct parent ids.  Catalog-sized
-  parents (teacher, course) are broadcast by adaptive execution once
-  measured; the student side is a sort-merge join on a key without skew.
+* Ids, emails and references are grouped with partial aggregation, so a key held by
+  a third of all rows costs one row per task.
+* Foreign keys are one aggregation over references and parent ids together.
+* Shared emails and missing parents are written down first.  As long as they
+  are few, the rows that hold them are found without shuffling or sorting
+  their table.
 
 Rule names follow the DDL's constraint names where it has one.
 """
@@ -32,6 +33,9 @@ FOREIGN_KEYS = [
     ("enrollment", "course_id", "course", "fk_enrollment_course"),
 ]
 
+# Faulty keys that are broadcast to find their rows; more are joined by shuffling.
+FEW_KEYS = 500_000
+
 CHECK_RULES = [
     ("student", "chk_student_registration_date"),
     ("course", "chk_course_level"),
@@ -125,49 +129,49 @@ def check_primary_keys(a: Academy) -> DataFrame:
     )
 
 
+def _rows_with(faults: DataFrame, parts: list[tuple[str, str, str, DataFrame]]) -> DataFrame:
+    """Rows whose key is among the faults (rule_no, key).
+
+    Each part is a table, a rule, the key's name in the result and the table's
+    rows (id, key); rule_no is its place in the list.
+    """
+    faults = checkpointed(faults)
+    few = faults.count() <= FEW_KEYS
+    found = []
+    for i, (table, rule, name, rows) in enumerate(parts):
+        keys = faults.filter(F.col("rule_no") == i).select("key")
+        hit = rows.join(F.broadcast(keys) if few else keys, "key", "left_semi").distinct()
+        found.append(hit.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "id", F.col("key").alias(name)))
+    return _union(found)
+
+
 def check_unique_emails(a: Academy) -> DataFrame:
     """Student and teacher rows whose exact email is held by another id too."""
-    parts = []
-    for t in ("student", "teacher"):
-        pairs = a.table(t).filter(F.col("email").isNotNull()).select("email", "id").distinct()
-        shared = (
-            pairs.groupBy("email")
-            .agg(F.count(F.lit(1)).alias("holders"))
-            .filter(F.col("holders") > 1)
-            .select("email")
+    faults, parts = [], []
+    for i, t in enumerate(("student", "teacher")):
+        rows = a.table(t).filter(F.col("email").isNotNull()).select("id", F.col("email").alias("key"))
+        holders = rows.groupBy("key").agg(
+            F.min("id").alias("least"), F.max("id").alias("most"), F.max(F.col("id").isNull()).alias("nameless")
         )
-        parts.append(
-            pairs.join(shared, "email", "left_semi").select(
-                F.lit(t).alias("table_name"), F.lit("unique_email").alias("rule"), "id", "email"
-            )
-        )
-    return _union(parts)
+        faults.append(holders.filter("least < most OR (nameless AND least IS NOT NULL)").select(F.lit(i).alias("rule_no"), "key"))
+        parts.append((t, "unique_email", "email", rows))
+    return _rows_with(_union(faults), parts)
 
 
 def check_foreign_keys(a: Academy) -> DataFrame:
     """Child rows whose non-null reference has no parent row.
 
-    The missing ids come from the distinct references, so a parent that many
-    rows name costs one row per task; the child rows are then picked out.
+    A parent that many rows name costs one row per task.
     """
-    parts = []
-    for child, col, parent, rule in FOREIGN_KEYS:
-        parent_ids = a.table(parent).select(F.col("id").alias(col))
-        named = a.table(child).filter(F.col(col).isNotNull()).select(col).distinct()
-        missing = named.join(parent_ids, col, "left_anti")
-        parts.append(
-            a.table(child)
-            .select("id", col)
-            .join(missing, col, "left_semi")
-            .select(
-                F.lit(child).alias("table_name"),
-                F.lit(rule).alias("rule"),
-                "id",
-                F.col(col).alias("missing_id"),
-            )
-            .distinct()
-        )
-    return _union(parts)
+    faults, parts = [], []
+    for i, (child, col, parent, rule) in enumerate(FOREIGN_KEYS):
+        rows = a.table(child).filter(F.col(col).isNotNull()).select("id", F.col(col).alias("key"))
+        named = rows.select("key", F.lit(False).alias("stored"))
+        stored = a.table(parent).select(F.col("id").alias("key"), F.lit(True).alias("stored"))
+        known = named.union(stored).groupBy("key").agg(F.max("stored").alias("stored"))
+        faults.append(known.filter("NOT stored").select(F.lit(i).alias("rule_no"), "key"))
+        parts.append((child, rule, "missing_id", rows))
+    return _rows_with(_union(faults), parts)
 
 
 def check_rules(a: Academy) -> DataFrame:

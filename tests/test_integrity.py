@@ -8,7 +8,7 @@ import pytest
 
 from comparing import assert_same, duck_rows, rows_of
 from lectern import schema as S
-from lectern.academy import Academy
+from lectern.academy import Academy, read_academy
 from lectern.operators import integrity as I
 from lectern.plans import jobs
 
@@ -117,3 +117,23 @@ def test_quarantine_keeps_every_row(spark):
     assert rep[("student", 2)] == (2, ["length:first_name", "primary_key"])
     assert rep[("student", None)] == (1, ["not_null:id"])
     assert ("teacher", 3) not in rep
+
+
+@pytest.fixture
+def measured_joins(spark):
+    """Let only joins that ask for it broadcast, as with tables of any size."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().toString()
+
+
+def test_few_faults_are_found_without_sorting_tables(spark, sf0001, measured_joins):
+    a = read_academy(spark, sf0001)
+    for check in (I.check_foreign_keys, I.check_unique_emails):
+        found = check(a)
+        assert "BroadcastHashJoin" in plan(found) and "SortMergeJoin" not in plan(found)

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from comparing import assert_same, duck_rows, rows_of
+from lectern import academy as AC
 from lectern import schema as S
 from lectern.academy import Academy, read_academy
 from lectern.operators import seats, students, teaching
@@ -90,6 +91,15 @@ def test_recommendations_and_standing_equal_their_statements(spark, sf001, duck)
     assert_same(rows_of(students.student_standing(a)), duck_rows(duck, students.STUDENT_STANDING_SQL), ordered=False)
 
 
+def test_recommendations_are_scored_in_tasks_of_bounded_size(spark, sf0001, monkeypatch):
+    a = read_academy(spark, sf0001)
+    want = rows_of(teaching.recommend_next_courses(a, "2025-01-15"))
+    monkeypatch.setattr(AC, "TASK_ROWS", 1000)
+    got = teaching.recommend_next_courses(a, "2025-01-15")
+    assert got._jdf.queryExecution().toString().count("REPARTITION_BY_NUM") >= 2
+    assert_same(rows_of(got), want, ordered=False)
+
+
 def test_dropout_risk_fits_enrollments_not_learned_from(spark, sf001):
     risk = teaching.predict_dropout_risk(read_academy(spark, sf001), "2025-01-15")
     error = {r.level: r for r in teaching.holdout_error(risk).collect()}

@@ -5,7 +5,9 @@ job that returns its violations.  Every check reads each table once and emits
 only violating rows, so the shuffles that follow (``distinct``, group counts)
 carry violations, not tables.
 
-* Ids, emails and references are grouped with partial aggregation, so a key held by
+* Ids are nearly all distinct, so they are counted after the shuffle, in tasks
+  of a bounded number of rows.
+* Emails and references are grouped with partial aggregation, so a key held by
   a third of all rows costs one row per task.
 * Foreign keys are one aggregation over references and parent ids together.
 * Shared emails and missing parents are written down first.  As long as they
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern import schema as S
-from lectern.academy import Academy, checkpointed
+from lectern.academy import Academy, checkpointed, dealt
 
 # Foreign keys as (child table, column, parent table, rule).
 FOREIGN_KEYS = [
@@ -116,17 +118,12 @@ def check_lengths(a: Academy) -> DataFrame:
 
 def check_primary_keys(a: Academy) -> DataFrame:
     """Non-null ids held by two or more stored rows, with the number of rows."""
-    return _union(
-        [
-            a.table(t)
-            .filter(F.col("id").isNotNull())
-            .groupBy("id")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .filter(F.col("rows") > 1)
-            .select(F.lit(t).alias("table_name"), F.lit("primary_key").alias("rule"), "id", "rows")
-            for t in S.REPORT_ORDER
-        ]
-    )
+    parts = []
+    for t in S.REPORT_ORDER:
+        ids = a.table(t).select("id")
+        rows = dealt(ids.filter(F.col("id").isNotNull()), ids.count(), "id").groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(rows.filter(F.col("rows") > 1).select(F.lit(t).alias("table_name"), F.lit("primary_key").alias("rule"), "id", "rows"))
+    return _union(parts)
 
 
 def _rows_with(faults: DataFrame, parts: list[tuple[str, str, str, DataFrame]]) -> DataFrame:

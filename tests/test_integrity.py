@@ -8,6 +8,7 @@ import pytest
 
 from comparing import assert_same, duck_rows, rows_of
 from lectern import schema as S
+from lectern import academy as AC
 from lectern.academy import Academy, read_academy
 from lectern.operators import integrity as I
 from lectern.plans import jobs
@@ -137,3 +138,12 @@ def test_few_faults_are_found_without_sorting_tables(spark, sf0001, measured_joi
     for check in (I.check_foreign_keys, I.check_unique_emails):
         found = check(a)
         assert "BroadcastHashJoin" in plan(found) and "SortMergeJoin" not in plan(found)
+
+
+def test_ids_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    """40 made-up rows, two for each of 20 ids, in tasks of about 10 rows."""
+    monkeypatch.setattr(AC, "TASK_ROWS", 10)
+    rows = {t: spark.range(40).selectExpr("id % 20 AS id") for t in S.REPORT_ORDER}
+    found = I.check_primary_keys(Academy(**rows))
+    assert plan(found).count("hashpartitioning(id") and ", 5), REPARTITION_BY_NUM" in plan(found)
+    assert found.filter("rows = 2").count() == 20 * len(rows)

@@ -241,6 +241,7 @@ def quarantine_invalid_rows(a: Academy) -> Quarantine:
     flagged = checkpointed(
         all_violations(a).groupBy("table_name", "id").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
     )
+    few = flagged.count() <= FEW_KEYS
     clean: dict[str, DataFrame] = {}
     quarantined: dict[str, DataFrame] = {}
     reports = []
@@ -252,6 +253,7 @@ def quarantine_invalid_rows(a: Academy) -> Quarantine:
         their_rules = ids.filter(F.col("flag_id").isNull()).select("rules").scalar()
         nameless = table.filter(F.col("id").isNull()).select("*", F.col("id").alias("flag_id"), their_rules.alias("rules"))
         known = table.filter(F.col("id").isNotNull())
+        ids = F.broadcast(ids) if few else ids
         hit = known.join(ids, known["id"] == ids["flag_id"], "inner").unionByName(nameless)
         quarantined[t] = hit.drop("flag_id")
         clean[t] = known.join(ids, known["id"] == ids["flag_id"], "left_anti")

@@ -147,3 +147,9 @@ def test_ids_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     found = I.check_primary_keys(Academy(**rows))
     assert plan(found).count("hashpartitioning(id") and ", 5), REPARTITION_BY_NUM" in plan(found)
     assert found.filter("rows = 2").count() == 20 * len(rows)
+
+
+def test_quarantine_leaves_clean_rows_in_place(spark, sf0001, measured_joins):
+    q = I.quarantine_invalid_rows(read_academy(spark, sf0001))
+    for name in S.REPORT_ORDER:
+        assert "SortMergeJoin" not in plan(q.clean.table(name)) and "SortMergeJoin" not in plan(q.quarantined[name])

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lectern import schema as S
 from lectern.academy import Academy, checkpointed, dealt
+from lectern.operators.keys import missing_ids
 
 # Foreign keys as (child table, column, parent table, rule).
 FOREIGN_KEYS = [
@@ -163,10 +164,8 @@ def check_foreign_keys(a: Academy) -> DataFrame:
     faults, parts = [], []
     for i, (child, col, parent, rule) in enumerate(FOREIGN_KEYS):
         rows = a.table(child).filter(F.col(col).isNotNull()).select("id", F.col(col).alias("key"))
-        named = rows.select("key", F.lit(False).alias("stored"))
-        stored = a.table(parent).select(F.col("id").alias("key"), F.lit(True).alias("stored"))
-        known = named.union(stored).groupBy("key").agg(F.max("stored").alias("stored"))
-        faults.append(known.filter("NOT stored").select(F.lit(i).alias("rule_no"), "key"))
+        missing = missing_ids(rows.select("key"), a.table(parent).select(F.col("id").alias("key")))
+        faults.append(missing.select(F.lit(i).alias("rule_no"), "key"))
         parts.append((child, rule, "missing_id", rows))
     return _rows_with(_union(faults), parts)
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lectern import schema as S
@@ -24,6 +24,7 @@ from lectern.academy import Academy, checkpoint_base
 from lectern.functions import strip_ws, utc_date
 from lectern.functions.columns import WHITE_SPACE_CLASS
 from lectern.operators.ids import assign_ids, high_water_mark
+from lectern.operators.keys import block_of, stored_ids, stored_texts
 
 
 def _arrival(df: DataFrame, id_col: str) -> Column:
@@ -73,14 +74,9 @@ def judge_registrations(a: Academy, requests: DataFrame) -> tuple[DataFrame, Dat
     """(every distinct request with the reason it is rejected for or null, the accepted ones with a ``student_id``)."""
     checkpoint_base(a.student.sparkSession)
     req = requests.dropDuplicates(["request_id"]).withColumn("_form", registration_reason())
-    eligible = req.filter(F.col("_form").isNull())
-    # Only stored emails that some request uses: the (small) request emails
-    # are the build side, so the student table is streamed, not shuffled.
-    stored_emails = (
-        a.student.select("email")
-        .join(eligible.select("email").distinct(), "email", "left_semi")
-        .distinct()
-    )
+    # Copies of a request change neither which emails are taken nor who is first.
+    eligible = requests.filter(registration_reason().isNull()).select("request_id", "received_at", "email")
+    stored_emails = stored_texts(eligible.select("email"), a.student.select("email"))
     eligible = eligible.join(stored_emails.withColumn("_stored", F.lit(True)), "email", "left")
     first_per_email = (
         eligible.filter(F.col("_stored").isNull())
@@ -101,13 +97,7 @@ def judge_registrations(a: Academy, requests: DataFrame) -> tuple[DataFrame, Dat
         .checkpoint()
     )
     accepted = judged.filter(F.col("reason").isNull())
-    with_ids = assign_ids(
-        accepted.select("request_id", "received_at"),
-        ["received_at", "request_id"],
-        high_water_mark(a.student),
-        id_col="student_id",
-    ).select("request_id", "student_id")
-    return judged, accepted.join(with_ids, "request_id")
+    return judged, assign_ids(accepted, ["received_at", "request_id"], high_water_mark(a.student), id_col="student_id")
 
 
 def register_students(a: Academy, requests: DataFrame) -> Registration:
@@ -136,8 +126,10 @@ def register_students(a: Academy, requests: DataFrame) -> Registration:
     per_request = enrolled.per_choice.select(
         "request_id", F.col("enrollments_created").alias("created"), F.col("courses_skipped").alias("skipped")
     )
+    rejected = judged.filter(F.col("reason").isNotNull())
     outcomes = (
-        judged.join(accepted.select("request_id", "student_id"), "request_id", "left")
+        accepted.select("request_id", "reason", "student_id")
+        .unionByName(rejected.select("request_id", "reason"), allowMissingColumns=True)
         .join(per_request, "request_id", "left")
         .select(
             "request_id",
@@ -151,12 +143,11 @@ def register_students(a: Academy, requests: DataFrame) -> Registration:
     new_students = accepted.select(
         F.col("student_id").alias("id"), "first_name", "last_name", "email", "registration_date"
     )
-    rejected = judged.filter(F.col("reason").isNotNull()).drop("_form", "_winner")
     return Registration(
         outcomes=outcomes,
         new_students=new_students,
         new_enrollments=new_enrollments,
-        rejected=rejected,
+        rejected=rejected.drop("_form", "_winner"),
         student=a.student.unionByName(new_students),
         enrollment=a.enrollment.unionByName(new_enrollments),
     )
@@ -212,9 +203,7 @@ def enroll_students(
     batch) creates nothing.  New ids continue above the largest enrollment id,
     ordered by student id, then the course's position in the choice.
     """
-    known_students = a.student.select(F.col("id").alias("student_id")).join(
-        choices.select("student_id").distinct(), "student_id", "left_semi"
-    )
+    known_students = stored_ids(choices.select("student_id"), a.student.select("id"))
     if new_students is not None:
         known_students = known_students.unionByName(new_students.select("student_id"))
     valid = choices.join(known_students.distinct(), "student_id", "left_semi")
@@ -276,13 +265,14 @@ def grade_update_reason() -> Column:
     )
 
 
+def judged_updates(updates: DataFrame) -> DataFrame:
+    """Every update, copies included, with its stripped ``grade`` and the reason it is rejected for, or null."""
+    return updates.withColumn("grade", strip_ws("new_grade")).withColumn("reason", grade_update_reason())
+
+
 def latest_valid_updates(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(per-enrollment winning grade and status, rejected updates with a reason)."""
-    u = (
-        updates.dropDuplicates(["update_id"])
-        .withColumn("grade", strip_ws("new_grade"))
-        .withColumn("reason", grade_update_reason())
-    )
+    u = judged_updates(updates)
     valid = u.filter(F.col("reason").isNull())
     order = _arrival(valid, "update_id")
     latest = valid.groupBy("enrollment_id").agg(
@@ -290,25 +280,32 @@ def latest_valid_updates(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max_by("new_status", F.when(F.col("new_status").isNotNull(), order)).alias("new_status"),
         F.max(order).alias("last_update"),
     )
-    return latest, u.filter(F.col("reason").isNotNull()).drop("grade")
+    return latest, u.filter(F.col("reason").isNotNull()).drop("grade").dropDuplicates(["update_id"])
 
 
-def apply_grade_updates(enrollment: DataFrame, latest: DataFrame) -> DataFrame:
+def apply_grade_updates(enrollment: DataFrame, latest: DataFrame, changed: Observation | None = None) -> DataFrame:
     """Merge per-id winning grades and statuses into ``enrollment``; every row
-    sharing an updated id changes."""
-    e = enrollment.alias("e")
-    l = latest.select("enrollment_id", "new_final_grade", "new_status").alias("l")
-    return e.join(l, F.col("e.id") == F.col("l.enrollment_id"), "left").select(
-        "e.id",
-        "e.student_id",
-        "e.course_id",
-        "e.enrollment_date",
-        F.coalesce(F.col("l.new_status"), F.col("e.status")).alias("status"),
-        F.coalesce(F.col("l.new_final_grade"), F.col("e.final_grade")).alias("final_grade"),
+    sharing an updated id changes.
+
+    ``changed`` learns, as ``rows``, how many rows get another value while the
+    result is written.  Rows are joined by blocks of consecutive ids, which so
+    stay together in the written files.
+    """
+    new = F.struct(F.col("new_final_grade").alias("final_grade"), F.col("new_status").alias("status"))
+    blocks = (
+        latest.filter(F.col("enrollment_id").isNotNull())
+        .groupBy(block_of("enrollment_id").alias("_block"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("enrollment_id", new))).alias("_updates"))
     )
+    rows = enrollment.join(blocks, block_of("id") == F.col("_block"), "left").withColumn("_new", F.try_element_at("_updates", F.col("id")))
+    merged = {c: F.coalesce(F.col(f"_new.{c}"), F.col(c)) for c in ("status", "final_grade")}
+    if changed is not None:
+        same = F.col("status").eqNullSafe(merged["status"]) & F.col("final_grade").eqNullSafe(merged["final_grade"])
+        rows = rows.observe(changed, F.count_if(~same).alias("rows"))
+    return rows.select("id", "student_id", "course_id", "enrollment_date", *(value.alias(c) for c, value in merged.items()))
 
 
-def update_grades(enrollment: DataFrame, updates: DataFrame) -> GradeUpdate:
+def update_grades(enrollment: DataFrame, updates: DataFrame, changed: Observation | None = None) -> GradeUpdate:
     """Apply valid grade and status updates by enrollment id.
 
     Updates count once per ``update_id``.  The grade is stripped of white
@@ -316,32 +313,15 @@ def update_grades(enrollment: DataFrame, updates: DataFrame) -> GradeUpdate:
     active, completed or dropped.  Per id, the last valid grade in
     (received_at, update_id) order wins, and the last valid non-null status.
     Valid updates to unknown ids change nothing and are reported in ``unknown``.
+    ``changed`` counts changed rows, see :func:`apply_grade_updates`.
     """
     latest, rejected = latest_valid_updates(updates)
-    known_ids = (
-        enrollment.select(F.col("id").alias("enrollment_id"))
-        .join(latest.select("enrollment_id"), "enrollment_id", "left_semi")
-        .distinct()
-    )
-    unknown = (
-        updates.dropDuplicates(["update_id"])
-        .join(latest.select("enrollment_id"), "enrollment_id", "left_semi")
-        .join(known_ids, "enrollment_id", "left_anti")
-        .join(rejected.select("update_id"), "update_id", "left_anti")
-        .select(updates.columns)
-    )
+    valid = judged_updates(updates).filter(F.col("reason").isNull() & F.col("enrollment_id").isNotNull())
+    known_ids = stored_ids(valid.select("enrollment_id"), enrollment.select("id"))
     return GradeUpdate(
-        enrollment=apply_grade_updates(enrollment, latest), rejected=rejected, unknown=unknown
-    )
-
-
-def changed_by_updates(enrollment: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored rows to which :func:`update_grades` gives another grade or status."""
-    latest, _ = latest_valid_updates(updates)
-    same_grade = F.col("final_grade").eqNullSafe(F.col("new_final_grade"))
-    same_status = F.col("status").eqNullSafe(F.coalesce("new_status", "status"))
-    return enrollment.join(latest, F.col("id") == F.col("enrollment_id")).filter(~(same_grade & same_status)).select(
-        enrollment.columns
+        enrollment=apply_grade_updates(enrollment, latest, changed),
+        rejected=rejected,
+        unknown=valid.join(known_ids, "enrollment_id", "left_anti").select(updates.columns).dropDuplicates(["update_id"]),
     )
 
 

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from lectern import schema as S
 from lectern.academy import Academy, checkpoint_base
 from lectern.operators.integrity import flag_rules, row_rule_flags
+from lectern.operators.keys import stored_ids, stored_texts
 
 # Marks an unquoted empty field while parsing; it cannot occur in CSV text.
 _NULL_MARK = "\u0000"
@@ -286,16 +287,13 @@ def _keys(rows: DataFrame, table: str) -> DataFrame:
 
 
 def _stored_keys(stored: DataFrame, table: str, wanted: DataFrame) -> DataFrame:
-    """Stored (kind, key) pairs that also occur in ``wanted``.
-
-    The file keys are the build side of the semi join, so the stored table
-    is streamed past them instead of being shuffled whole.
-    """
-    parts = [stored.filter(F.col("id").isNotNull()).select(F.lit("id").alias("kind"), F.col("id").cast("string").alias("key"))]
+    """Stored (kind, key) pairs that also occur in ``wanted``."""
+    ids = wanted.filter("kind = 'id'").select(F.col("key").cast("bigint").alias("id"))
+    parts = [stored_ids(ids, stored.select("id")).select(F.lit("id").alias("kind"), F.col("id").cast("string").alias("key"))]
     if table in EMAIL_TABLES:
-        parts.append(stored.filter(F.col("email").isNotNull()).select(F.lit("email").alias("kind"), F.col("email").alias("key")))
-    stored_keys = reduce(lambda x, y: x.unionByName(y), parts)
-    return stored_keys.join(wanted.select("kind", "key").distinct(), ["kind", "key"], "left_semi").distinct()
+        emails = wanted.filter("kind = 'email'").select(F.col("key").alias("email"))
+        parts.append(stored_texts(emails, stored.select("email")).select(F.lit("email").alias("kind"), F.col("email").alias("key")))
+    return reduce(lambda x, y: x.unionByName(y), parts)
 
 
 def resolve_file_conflicts(candidates: DataFrame, keys: DataFrame) -> DataFrame:
@@ -369,13 +367,13 @@ def load_csv_files(a: Academy, records: DataFrame) -> CsvLoad:
     found neither in the parent table nor in an earlier loaded file.
     ``first_bad_record`` is the first such record of a failed file.
     """
-    records = records.dropDuplicates(["source_file", "record_no"])
     tables = {name: a.table(name) for name in S.TABLES}
     added: dict[str, DataFrame] = {}
     reports = []
     for table in S.TABLES:  # parents first
-        rows = parse_records(records, table)
-        heads = file_headers(records, table)
+        own = records.filter(F.col("target_table") == table).dropDuplicates(["source_file", "record_no"])
+        rows = parse_records(own, table)
+        heads = file_headers(own, table)
         bad = F.col("parse_bad") | _rule_bad(table)
         # Parse once: every later step reads the materialised rows.
         rows = rows.withColumn("_bad", bad).checkpoint()
@@ -391,11 +389,7 @@ def load_csv_files(a: Academy, records: DataFrame) -> CsvLoad:
         parent_bad = []
         for col, parent in PARENTS.get(table, []):
             refs = rows.filter(F.col(col).isNotNull() & ~F.col("parse_bad")).select("source_file", "record_no", col)
-            parent_ids = (
-                tables[parent].select(F.col("id").alias(col))
-                .join(refs.select(col).distinct(), col, "left_semi")
-                .distinct()
-            )
+            parent_ids = stored_ids(refs.select(col), tables[parent].select("id"))
             parent_bad.append(
                 refs
                 .join(parent_ids, col, "left_anti")
